@@ -20,7 +20,7 @@ CSV_FOLDER = "output/csv_clean/"
 
 def tiers_by_collection(df: DataFrame, tiers=COLLECTION_TIERS, col: str = "collection") -> DataFrame:
     """Add ``tier``: each row is repeated once per tier holding its collection."""
-    return df.select(F.explode(tiers_holding(F.col(col), tiers)).cast("int").alias("tier"), *df.columns)
+    return df.select(F.explode(tiers_holding(F.col(col), tiers)).alias("tier"), *df.columns)
 
 
 def tiers_by_shard_prefix(df: DataFrame, shard_col: str = "shard", percents=TIER_PERCENTS,
