@@ -170,3 +170,8 @@ CSV_QUARANTINE_SQL = CSV_RECORDS_SQL.replace(
   FROM third t JOIN f1 c USING (shard, line_no) JOIN records r USING (shard, line_no)
 )
 SELECT shard, line_no, line, reason FROM classified WHERE reason IS NOT NULL"""
+
+INDEX_INCREMENTAL_MERGE_SQL = CSV_RECORDS_SQL.replace("WITH raw AS", CSV_TIERS_SQL.strip() + ",\nraw AS", 1) + """
+, chosen AS (SELECT o.* FROM occ o JOIN csv_tiers t ON t.shard = o.shard AND t.tier = 100)
+SELECT word, coalesce(list_sort(list(DISTINCT doc_id) FILTER (WHERE doc_id IS NOT NULL)), CAST([] AS VARCHAR[])) AS doc_ids
+FROM chosen GROUP BY word"""
