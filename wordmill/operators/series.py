@@ -99,3 +99,21 @@ def interval_overlap_sum(spans: DataFrame, pieces: DataFrame, key: str,
     hi = F.least(micros("s_end"), micros("p_end"), (F.col("bin") + F.lit(1)) * F.lit(size))
     overlap = F.greatest(hi - lo, F.lit(0)) / F.lit(float(MICROS))
     return j.groupBy(key, "metric").agg(F.sum(F.col("value") * overlap).alias("integral"))
+
+
+def max_before(df: DataFrame, order: str, value: str, out: str, chunk_seconds: int = DAY) -> DataFrame:
+    """Add the greatest ``value`` among rows whose ``order`` time is strictly earlier.
+
+    Rows are cut into time chunks of ``order``: a range window inside each chunk
+    covers earlier rows of the same chunk, and a running maximum over the
+    per-chunk maxima (one row per chunk) covers all earlier chunks.
+    """
+    d = df.withColumn("_c", bucket_index(order, chunk_seconds)).withColumn("_o", micros(order))
+    inside = Window.partitionBy("_c").orderBy("_o").rangeBetween(Window.unboundedPreceding, -1)
+    d = d.withColumn("_in", F.max(value).over(inside))
+    chunks = d.groupBy("_c").agg(F.max(value).alias("_cm"))
+    earlier = Window.orderBy("_c").rowsBetween(Window.unboundedPreceding, -1)
+    chunks = chunks.select("_c", F.max("_cm").over(earlier).alias("_before"))
+    return (d.join(chunks, "_c", "left")
+            .withColumn(out, F.greatest("_in", "_before"))
+            .drop("_c", "_o", "_in", "_before"))
