@@ -139,11 +139,16 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
 SHINGLE_TERMS = 8
 
 
-def shingles(arr, width: int = SHINGLE_TERMS):
-    """The windows of ``width`` consecutive elements, space-joined (NULL if fewer)."""
-    n = F.size(arr)
-    return F.when(n >= width, F.transform(F.sequence(F.lit(1), n - width + 1),
-                                          lambda i: F.array_join(F.slice(arr, i, width), " ")))
+def shingles(col: str, width: int = SHINGLE_TERMS):
+    """The windows of ``width`` consecutive elements of array column ``col``, space-joined.
+
+    ``width`` shifted slices are zipped and joined, so the array is read once
+    per row rather than once per window.
+    """
+    n = F.size(col)
+    shifted = [F.slice(col, k + 1, F.greatest(n - width + 1, F.lit(0))) for k in range(width)]
+    return F.when(n >= width, F.transform(F.arrays_zip(*shifted),
+                                          lambda s: F.concat_ws(" ", *[s[str(k)] for k in range(width)])))
 
 
 def duplicate_doc_groups(records: DataFrame, width: int = SHINGLE_TERMS) -> DataFrame:
@@ -152,8 +157,8 @@ def duplicate_doc_groups(records: DataFrame, width: int = SHINGLE_TERMS) -> Data
     A shingle shared by many documents links each of them to the smallest of
     them (a star), never to each other, so edges grow linearly with the group.
     """
-    sh = (documents(records).select("doc_id", F.explode(shingles(T.terms("text"), width)).alias("shingle"))
-          .distinct())
+    sh = (documents(records).select("doc_id", T.terms("text").alias("t"))
+          .select("doc_id", F.explode(shingles("t", width)).alias("shingle")).distinct())
     first = sh.groupBy("shingle").agg(F.min("doc_id").alias("root"))
     edges = (sh.join(first, "shingle").where(F.col("doc_id") != F.col("root"))
              .select(F.col("doc_id").alias("src"), F.col("root").alias("dst")).distinct())

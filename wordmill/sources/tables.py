@@ -21,7 +21,20 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str, *columns: str) -> DataFrame:
-    """Read one table, optionally projecting it to ``columns`` right at the scan."""
+def read_table(spark: SparkSession, tables_dir: str, name: str, *columns: str, spread: bool = True) -> DataFrame:
+    """Read one table, optionally projecting it to ``columns`` right at the scan.
+
+    A small table stored as one Parquet row group scans as a single task, which
+    would also run all the per-row work (tokenising) downstream of it.  When the
+    scan has fewer partitions than the cluster's default parallelism the rows
+    are spread round-robin first; a large table already scans as many
+    partitions and is left as it is, so no extra shuffle appears at scale.
+    """
     df = spark.read.parquet(table_path(tables_dir, name))
-    return df.select(*columns) if columns else df
+    if columns:
+        df = df.select(*columns)
+    if spread:
+        target = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < target:
+            df = df.repartition(target)
+    return df
