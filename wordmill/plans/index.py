@@ -175,3 +175,9 @@ INDEX_INCREMENTAL_MERGE_SQL = CSV_RECORDS_SQL.replace("WITH raw AS", CSV_TIERS_S
 , chosen AS (SELECT o.* FROM occ o JOIN csv_tiers t ON t.shard = o.shard AND t.tier = 100)
 SELECT word, coalesce(list_sort(list(DISTINCT doc_id) FILTER (WHERE doc_id IS NOT NULL)), CAST([] AS VARCHAR[])) AS doc_ids
 FROM chosen GROUP BY word"""
+
+
+def parse_csv_multiline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shard records under standard quoting: quoted line breaks and doubled quotes kept."""
+    from wordmill.operators.csv_multiline import parse_csv_multiline as parse
+    return parse(read_table(spark, tables_dir, CSV_LINES, "shard", "line_no", "line"))
