@@ -89,3 +89,34 @@ def duplicate_doc_ids(records: DataFrame) -> DataFrame:
         F.array_sort(F.collect_set("shard")).alias("shards"),
         F.count_distinct("text").alias("distinct_texts"))
         .where(F.col("records") >= 2))
+
+
+def cleaned_line_documents(lines: DataFrame) -> DataFrame:
+    """``(doc_id, text)``: one document per non-blank line of the visible raw files.
+
+    White space runs become one space and the text is trimmed.  Ids are the
+    1-based positions of the lines in (path, line_no) order, numbered without a
+    global sort: rows are range-partitioned and each task offsets its own
+    numbering by the counts of the tasks before it.
+    """
+    from wordmill.operators.corpus import visible_lines
+    from wordmill.operators.dedup import positions_within
+    text = F.trim(F.regexp_replace(F.col("value"), r"(?U)\s+", " "))
+    docs = (visible_lines(lines).select("path", "line_no", text.alias("text"))
+            .where(F.col("text").isNotNull() & (F.col("text") != ""))
+            .withColumn("_all", F.lit(0)))
+    numbered = positions_within(docs, "_all", ["path", "line_no"])
+    return numbered.select(F.col("pos").cast("string").alias("doc_id"), "text")
+
+
+def write_csv_shards(docs: DataFrame, path: str, shards: int | None = None, mode: str = "errorifexists") -> None:
+    """Write ``(doc_id, text)`` as headerless CSV part files the default reader reads back exactly.
+
+    Quotes and backslash escapes are the reader's defaults; leading and
+    trailing white space is kept rather than trimmed by the writer.
+    """
+    out = docs.select("doc_id", "text")
+    if shards:
+        out = out.repartition(shards)
+    (out.write.mode(mode).option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .csv(path))

@@ -16,7 +16,7 @@ from wordmill.operators.corpus import line_terms
 from wordmill.operators.csvdocs import documents
 
 
-def positions_within(df: DataFrame, key: str, order: str, partitions: int | None = None) -> DataFrame:
+def positions_within(df: DataFrame, key: str, order: str | list[str], partitions: int | None = None) -> DataFrame:
     """Add ``pos``: the 1-based rank of ``order`` within each ``key``, skew-safe.
 
     Rows are range-partitioned on (key, order), so a huge key spreads over many
@@ -28,7 +28,8 @@ def positions_within(df: DataFrame, key: str, order: str, partitions: int | None
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    numbered = (df.repartitionByRange(n, key, order).sortWithinPartitions(key, order)
+    order = [order] if isinstance(order, str) else list(order)
+    numbered = (df.repartitionByRange(n, key, *order).sortWithinPartitions(key, *order)
                 .withColumn("_pid", F.spark_partition_id())
                 .withColumn("_mid", F.monotonically_increasing_id()))
     from wordmill.session import checkpoint_root

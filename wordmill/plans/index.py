@@ -181,3 +181,19 @@ def parse_csv_multiline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shard records under standard quoting: quoted line breaks and doubled quotes kept."""
     from wordmill.operators.csv_multiline import parse_csv_multiline as parse
     return parse(read_table(spark, tables_dir, CSV_LINES, "shard", "line_no", "line"))
+
+
+def prepare_csv_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean the raw collections into ``doc_id,text`` CSV shards and read them back.
+
+    One document per non-blank line of the visible files; the shards are
+    written to a new folder below the shared checkpoint folder and the returned
+    rows are what the index job's reader sees in them.
+    """
+    from wordmill.session import scratch_path
+    from wordmill.sources.csv import scan_csv
+    from wordmill.sources.tables import CORPUS_LINES
+    docs = D.cleaned_line_documents(read_table(spark, tables_dir, CORPUS_LINES, "path", "line_no", "value"))
+    out = scratch_path(spark, "csv_clean")
+    D.write_csv_shards(docs, out, shards=spark.sparkContext.defaultParallelism)
+    return scan_csv(spark, out)
