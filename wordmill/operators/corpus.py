@@ -234,17 +234,22 @@ def collection_vocabulary_overlap(lines: DataFrame) -> DataFrame:
 
     Each distinct word carries the set of collections using it (at most the
     number of collections), so pair counts come from one aggregation over words
-    instead of joining vocabularies.
+    instead of joining vocabularies.  The pairs of collections themselves are
+    generated from the sorted list of collection sizes, one small row, so no
+    join of collections against collections is needed.
     """
-    by_word = (term_counts_by_collection(lines).groupBy("word")
-               .agg(F.array_sort(F.collect_set("collection")).alias("cs")))
-    sizes = term_counts_by_collection(lines).groupBy("collection").agg(F.count(F.lit(1)).alias("v"))
-    pairs = (by_word.select(F.posexplode("cs").alias("i", "a"), "cs")
-             .select("a", F.explode(F.slice("cs", F.col("i") + 2, F.lit(1 << 20))).alias("b"))
-             .groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared")))
-    collections = sizes.select(F.col("collection").alias("a"), F.col("v").alias("va")).join(
-        sizes.select(F.col("collection").alias("b"), F.col("v").alias("vb")), F.col("a") < F.col("b"))
-    out = collections.join(pairs, ["a", "b"], "left").fillna(0, subset=["shared"])
-    return out.select("a", "b", F.col("shared").cast("bigint"),
-                      (F.col("va") + F.col("vb") - F.col("shared")).cast("bigint").alias("union_size"),
-                      (F.col("shared") / (F.col("va") + F.col("vb") - F.col("shared"))).alias("jaccard"))
+    by_collection = term_counts_by_collection(lines)
+    by_word = by_collection.groupBy("word").agg(F.array_sort(F.collect_set("collection")).alias("cs"))
+    shared = (by_word.select(F.posexplode("cs").alias("i", "a"), "cs")
+              .select("a", F.explode(F.slice("cs", F.col("i") + 2, F.lit(1 << 20))).alias("b"))
+              .groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared")))
+    sizes = (by_collection.groupBy("collection").agg(F.count(F.lit(1)).alias("v"))
+             .agg(F.array_sort(F.collect_list(F.struct("collection", "v"))).alias("s")))
+    pairs = (sizes.select(F.posexplode("s").alias("i", "x"), "s")
+             .select("x", F.explode(F.slice("s", F.col("i") + 2, F.lit(1 << 20))).alias("y"))
+             .select(F.col("x.collection").alias("a"), F.col("x.v").alias("va"),
+                     F.col("y.collection").alias("b"), F.col("y.v").alias("vb")))
+    out = pairs.join(shared, ["a", "b"], "left").fillna(0, subset=["shared"])
+    union = F.col("va") + F.col("vb") - F.col("shared")
+    return out.select("a", "b", F.col("shared").cast("bigint"), union.cast("bigint").alias("union_size"),
+                      (F.col("shared") / union).alias("jaccard"))
