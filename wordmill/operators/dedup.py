@@ -50,9 +50,14 @@ def duplicate_files(lines: DataFrame) -> DataFrame:
     hashes of (position, NULL flag, value): equal sequences give equal
     fingerprints, and unequal ones collide with probability about 2^-128.
     """
-    pos = positions_within(lines.select("path", "line_no", "value"), "path", "line_no")
-    h1 = F.xxhash64(F.lit(1), "pos", F.col("value").isNull(), "value")
-    h2 = F.xxhash64(F.lit(2), "pos", F.col("value").isNull(), "value")
+    # Only a 128-bit digest of each line travels through the numbering and its
+    # checkpoint, not the line itself.
+    digests = lines.select("path", "line_no",
+                           F.xxhash64(F.lit(1), F.col("value").isNull(), "value").alias("d1"),
+                           F.xxhash64(F.lit(2), F.col("value").isNull(), "value").alias("d2"))
+    pos = positions_within(digests, "path", "line_no")
+    h1 = F.xxhash64(F.lit(3), "pos", "d1")
+    h2 = F.xxhash64(F.lit(4), "pos", "d2")
     prints = pos.groupBy("path").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(h1).alias("a"),
                                      F.bit_xor(h2).alias("b"))
     groups = prints.groupBy("n", "a", "b").agg(F.min("path").alias("group_path"),

@@ -82,16 +82,13 @@ def file_tfidf_vectors(lines: DataFrame, features: int = HASH_FEATURES) -> DataF
 
 
 def kmeans_file_clusters(lines: DataFrame, k: int = 4, seed: int = 42) -> DataFrame:
-    """``(path, cluster, distance)``: k-means over TF-IDF file vectors (cosine geometry)."""
-    vectors = file_tfidf_vectors(lines)
-    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster", maxIter=30).fit(vectors)
-    centers = model.clusterCenters()
-
-    @F.udf("double")
-    def distance(v, c):
-        return float(v.squared_distance(centers[c])) ** 0.5
-    return (model.transform(vectors)
-            .select("path", F.col("cluster").cast("int"), distance("features", "cluster").alias("distance")))
+    """``(path, cluster)``: k-means over L2-normalised TF-IDF file vectors (cosine geometry)."""
+    vectors = file_tfidf_vectors(lines).cache()
+    try:
+        model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster", maxIter=30).fit(vectors)
+        return model.transform(vectors).select("path", F.col("cluster").cast("int"))
+    finally:
+        vectors.unpersist()
 
 
 def duration_model(runs: DataFrame) -> DataFrame:
