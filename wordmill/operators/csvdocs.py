@@ -79,7 +79,8 @@ def split_quarantine(csv_lines: DataFrame, quarantine_path: str, mode: str = "er
     (classify_lines(csv_lines).withColumn("is_clean", F.col("reason").isNull())
      .write.mode(mode).partitionBy("is_clean").parquet(quarantine_path))
     stored = csv_lines.sparkSession.read.parquet(quarantine_path)
-    return stored.where(F.col("is_clean")).select("shard", "line_no", "doc_id", "text")
+    # Partition discovery reads the folder values back as strings.
+    return stored.where(F.col("is_clean").cast("string") == "true").select("shard", "line_no", "doc_id", "text")
 
 
 def duplicate_doc_ids(records: DataFrame) -> DataFrame:

@@ -28,8 +28,17 @@ def parse_csv_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def csv_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lines set aside before indexing, with the first reason that applies."""
-    return D.csv_quarantine(read_table(spark, tables_dir, CSV_LINES, "shard", "line_no", "line"))
+    """Lines set aside before indexing, with the first reason that applies.
+
+    The classified lines are written once to a new table below the shared
+    checkpoint folder (clean records and quarantined lines in separate
+    partitions); the quarantined lines are read back from it.
+    """
+    from wordmill.session import scratch_path
+    out = scratch_path(spark, "csv-quarantine")
+    D.split_quarantine(read_table(spark, tables_dir, CSV_LINES, "shard", "line_no", "line"), out)
+    return (spark.read.parquet(out).where(F.col("is_clean").cast("string") == "false")
+            .select("shard", "line_no", "line", "reason"))
 
 
 def duplicate_doc_ids(spark: SparkSession, tables_dir: str) -> DataFrame:

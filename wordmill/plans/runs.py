@@ -94,8 +94,27 @@ def cluster_instance_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dedupe_gauge_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One gauge sample per cluster, metric and time: the latest received value."""
-    return G.dedupe_gauge_samples(_gauges(spark, tables_dir))
+    """One gauge sample per cluster, metric and time: the latest received value.
+
+    The clean table is stored from the samples received before the median
+    receive time, then the later samples (resends included) are merged into
+    it, twice, to show the merge is idempotent; the final table equals a
+    clean-up of all samples at once.
+    """
+    from pyspark.sql import functions as F
+
+    from wordmill.session import scratch_path
+    from wordmill.sources.table_store import VersionedTable
+    gauges = _gauges(spark, tables_dir)
+    us = gauges.select(F.unix_micros("received_at").alias("_us"))
+    cutoff = F.timestamp_micros(
+        us.select(F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY _us)").cast("bigint")).scalar())
+    store = VersionedTable(spark, scratch_path(spark, "gauge-samples"))
+    store.commit(G.dedupe_gauge_samples(gauges.where(F.col("received_at") < cutoff)))
+    later = gauges.where(F.col("received_at") >= cutoff)
+    for _ in range(2):
+        store.commit(G.merge_gauge_samples(store.read(), later))
+    return store.read().select("cluster_id", "metric", "ts", "value", "received_at", "versions")
 
 
 def gauge_period_maximum(spark: SparkSession, tables_dir: str) -> DataFrame:
