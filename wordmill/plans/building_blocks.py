@@ -66,6 +66,22 @@ def format_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.format_postings(P.collect_postings(P.extract_terms(csv_records(spark, tables_dir).select("doc_id", "text"))))
 
 
+def write_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The corpus's ``word<TAB>count`` lines written as text part files to a new folder, read back."""
+    from wordmill.sources.sinks import write_text as write
+    out = scratch_path(spark, "word-counts")
+    write(P.format_counts(P.count_terms(P.extract_terms(_text_lines(spark, tables_dir)))), out)
+    return spark.read.text(out)
+
+
+def project_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """CSV fields bound by position (``_c0``, ``_c1``, extra fields dropped) as ``(doc_id, text)``."""
+    from wordmill.operators.csvdocs import BLANK_CSV_LINE
+    lines = read_table(spark, tables_dir, "csv_lines", "line").where(~F.col("line").rlike(BLANK_CSV_LINE))
+    positional = lines.select(F.from_csv("line", "_c0 STRING, _c1 STRING, _c2 STRING").alias("r")).select("r.*")
+    return P.project_documents(positional, 0, 1)
+
+
 def tiers_by_collection(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every visible line once per raw tier holding its collection."""
     lines = with_collection(_text_lines(spark, tables_dir)).select("path", "line_no", "collection")
@@ -134,6 +150,10 @@ FORMAT_POSTINGS_SQL = CSV_RECORDS_SQL + """
 SELECT word || chr(9) || '[' || coalesce(string_agg(DISTINCT doc_id, ', ' ORDER BY doc_id), '') || ']' AS value
 FROM occ GROUP BY word"""
 
+WRITE_TEXT_SQL = FORMAT_COUNTS_SQL
+
+PROJECT_DOCUMENTS_SQL = CSV_RECORDS_SQL + "SELECT doc_id, text FROM records"
+
 TIERS_BY_COLLECTION_SQL = VISIBLE_TERMS_SQL + """
 SELECT CAST(tier AS INTEGER) AS tier, path, line_no, collection FROM vis JOIN tier_map USING (collection)"""
 
