@@ -63,8 +63,6 @@ def _norm(v):
         return tuple(_norm(x) for x in v)
     if isinstance(v, bool):
         return ("b", v)
-    if isinstance(v, int):
-        return ("f", float(v)) if False else v
     return v
 
 
@@ -72,7 +70,7 @@ def _key(row):
     return tuple((x is None, repr(x)) for x in row)
 
 
-def assert_matches(df: DataFrame, tables_dir: str, sql: str, check_types: bool = True, rel_tol: float = 1e-9):
+def assert_matches(df: DataFrame, tables_dir: str, sql: str, check_types: bool = True):
     con = duck(tables_dir)
     names, types, expected = _duck_rows(con, sql)
     assert df.columns == names, f"columns {df.columns} != {names}"

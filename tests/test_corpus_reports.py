@@ -22,10 +22,10 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf01, name, sql):
+def test_matches_expected_sql(spark, sf01, name, sql):
     assert_matches(getattr(Q, name)(spark, sf01), sf01, sql)
 
 
 @pytest.mark.parametrize("name,sql", CASES[:6], ids=[c[0] for c in CASES[:6]])
-def test_matches_reference_sql_on_odd_rows(spark, odd, name, sql):
+def test_matches_expected_sql_on_odd_rows(spark, odd, name, sql):
     assert_matches(getattr(Q, name)(spark, odd), odd, sql)

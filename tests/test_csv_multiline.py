@@ -8,7 +8,7 @@ from wordmill.operators.csv_multiline import parse_csv_multiline
 from tests.oracle import duck
 
 
-def reference_parse(shard, lines):
+def brute_force_parse(shard, lines):
     """Brute-force standard-quoting parser over one shard's lines (line_no order)."""
     text = "\n".join(line for _, line in lines)
     starts, off = [], 0
@@ -70,13 +70,13 @@ def reference_parse(shard, lines):
     return out
 
 
-def reference(rows):
+def brute_force(rows):
     shards = {}
     for shard, no, line in rows:
         shards.setdefault(shard, []).append((no, line))
     out = []
     for shard, lines in shards.items():
-        out.extend(reference_parse(shard, sorted(lines)))
+        out.extend(brute_force_parse(shard, sorted(lines)))
     return sorted(out, key=repr)
 
 
@@ -89,20 +89,20 @@ EDGE_LINES = [
 ]
 
 
-def test_edge_rows_match_reference(spark):
+def test_edge_rows_match_brute_force(spark):
     rows = [("s1", i + 1, line) for i, line in enumerate(EDGE_LINES)]
     rows += [("s2", 10 * (i + 1), line) for i, line in enumerate(EDGE_LINES[:9])]
     df = spark.createDataFrame(rows, "shard STRING, line_no BIGINT, line STRING")
     for chunk in (2, 3, 100000):
         got = sorted((tuple(r) for r in parse_csv_multiline(df, chunk_lines=chunk).collect()), key=repr)
-        assert got == reference(rows), chunk
+        assert got == brute_force(rows), chunk
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_tables_match_reference(spark, data_root, scale):
+def test_tables_match_brute_force(spark, data_root, scale):
     d = os.path.join(data_root, scale)
     rows = duck(d).sql("SELECT shard, line_no, line FROM csv_lines").fetchall()
     df = spark.read.parquet(os.path.join(d, "csv_lines.parquet")).select("shard", "line_no", "line")
     for chunk in (7, 100000):
         got = sorted((tuple(r) for r in parse_csv_multiline(df, chunk_lines=chunk).collect()), key=repr)
-        assert got == reference(rows)
+        assert got == brute_force(rows)

@@ -29,6 +29,6 @@ CASES = [
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd", "sf0.1"])
-def test_matches_reference_sql(spark, data_root, scale, name, sql):
+def test_matches_expected_sql(spark, data_root, scale, name, sql):
     d = os.path.join(data_root, scale)
     assert_matches(getattr(Q, name)(spark, d), d, sql)

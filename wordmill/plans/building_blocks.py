@@ -121,7 +121,7 @@ def run_resource_seconds(spark: SparkSession, tables_dir: str) -> DataFrame:
         "step_id", "name", "state", "duration_s", "container_seconds", "mb_seconds")
 
 
-# Reference SQL (DuckDB dialect).
+# Expected-result SQL (DuckDB dialect).
 _TOKENS_SQL = VISIBLE_TERMS_SQL + """
 , toks AS (
   SELECT path, line_no, unnest(regexp_extract_all(lower(replace(value, 'İ', 'i' || chr(775))), '[a-z0-9]+')) AS word

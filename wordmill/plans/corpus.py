@@ -89,7 +89,7 @@ def collection_vocabulary_overlap(spark: SparkSession, tables_dir: str) -> DataF
     return C.collection_vocabulary_overlap(_lines(spark, tables_dir, "path", "value"))
 
 
-# Reference SQL (DuckDB dialect) over the same tables, used by the tests to
+# Expected-result SQL (DuckDB dialect) over the same tables, used by the tests to
 # check the Spark jobs above.  DuckDB lowercases U+0130 to a plain i, so it is
 # first spelled as Java and Spark lowercase it (i plus a combining dot).
 STOPWORD_LIST_SQL = "[" + ", ".join(f"'{w}'" for w in STOPWORDS) + "]"

@@ -67,7 +67,7 @@ def upsert_step_states(spark: SparkSession, tables_dir: str, cutoff=None) -> Dat
     return store.read().select("step_id", *STEP_COLUMNS, "polled_at")
 
 
-# Reference SQL (DuckDB dialect): the merged tables equal a rebuild from all input.
+# Expected-result SQL (DuckDB dialect): the merged tables equal a rebuild from all input.
 UPSERT_STEP_STATES_SQL = """
 SELECT step_id, cluster_id, name, state, started_at, ended_at, polled_at FROM (
   SELECT *, row_number() OVER (PARTITION BY step_id ORDER BY polled_at DESC) AS rn FROM step_status) WHERE rn = 1"""

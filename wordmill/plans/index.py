@@ -76,7 +76,7 @@ def bm25_top10(spark: SparkSession, tables_dir: str, queries: DataFrame) -> Data
     return X.bm25_top(csv_records(spark, tables_dir), queries, k=10)
 
 
-# Reference SQL (DuckDB dialect).  DuckDB has no CSV-line parser, so the
+# Expected-result SQL (DuckDB dialect).  DuckDB has no CSV-line parser, so the
 # default dialect's rules are spelled out with regular expressions: a quoted
 # field's content is any run of non-quote characters and of quotes preceded by
 # a backslash; ``\"`` inside it stands for a quote.

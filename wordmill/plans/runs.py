@@ -137,7 +137,7 @@ def step_usage_integral(spark: SparkSession, tables_dir: str) -> DataFrame:
     return G.step_usage_integral(_steps(spark, tables_dir), _gauges(spark, tables_dir))
 
 
-# Reference SQL (DuckDB dialect).
+# Expected-result SQL (DuckDB dialect).
 FINAL_STEPS_SQL = """
 WITH obs AS (
   SELECT *, count(DISTINCT polled_at) OVER (PARTITION BY step_id) AS observations,

@@ -40,7 +40,7 @@ def orphan_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
                             read_table(spark, tables_dir, CSV_LINES, "shard"))
 
 
-# Reference SQL (DuckDB dialect).
+# Expected-result SQL (DuckDB dialect).
 RAW_TIERS_SQL = """
 WITH src AS (
   SELECT object_key, split_part(object_key, '/', 2) AS collection, regexp_extract(object_key, '[^/]*$') AS name
