@@ -59,15 +59,15 @@ def _sparse(dim: int):
     def build(idx, vals):
         pairs = sorted(zip(idx, vals))
         return SparseVector(dim, [p[0] for p in pairs], [p[1] for p in pairs])
-    return F.udf(build, VectorUDT())
+    return F.udf(build, VectorUDT(), useArrow=True)
 
 
 def file_tfidf_vectors(lines: DataFrame, features: int = HASH_FEATURES) -> DataFrame:
     """``(path, features)``: L2-normalised TF-IDF vector of each visible file's terms.
 
     Weights are computed with DataFrame aggregations per (file, term); only the
-    final per-file (index, weight) lists pass through a small Python helper
-    that wraps them in a sparse vector.
+    final per-file (index, weight) lists pass through a small Arrow-batched
+    Python helper that wraps them in a sparse vector.
     """
     tf = file_term_counts(lines)
     n_files = tf.select(F.count_distinct("path")).scalar()
