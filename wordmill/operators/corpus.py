@@ -15,6 +15,10 @@ from wordmill.functions.paths import collection_of, is_hidden
 from wordmill.functions.tiers import COLLECTION_TIERS, tiers_holding
 
 
+# Blank: empty or only white space, Unicode white space (such as U+00A0) included.
+BLANK_PATTERN = r"(?U)^\s*$"
+
+
 def visible_lines(lines: DataFrame) -> DataFrame:
     """Drop lines of partial or editor files (names starting with _ or .)."""
     return lines.where(~is_hidden("path"))
@@ -67,33 +71,50 @@ def top_terms_per_collection(lines: DataFrame, k: int = 20) -> DataFrame:
             .select("collection", F.col("rank").cast("int"), "word", "n"))
 
 
-def _line_stats(lines: DataFrame, *keys: str) -> DataFrame:
-    """Per-group files, lines, bytes, term occurrences."""
-    return lines.groupBy(*keys).agg(
-        F.count_distinct("path").alias("files"),
-        F.count(F.lit(1)).alias("lines"),
-        (F.sum(F.coalesce(F.octet_length("value"), F.lit(0))) + F.count(F.lit(1))).alias("bytes"),
-        F.sum(T.term_count("value")).alias("terms"),
-    )
+def _line_rows(lines: DataFrame, *extra) -> DataFrame:
+    """Visible lines exploded to their distinct terms, one row kept for lines without any.
+
+    ``pos`` is NULL or 0 on exactly one row per line, so line-level figures are
+    counted once while term-level figures use every row.
+    """
+    terms = T.terms("value")
+    return (with_collection(visible_lines(lines))
+            .select("collection", "path", *extra, F.coalesce(F.size(terms), F.lit(0)).alias("occ"),
+                    F.posexplode_outer(F.array_distinct(terms)).alias("pos", "word")))
+
+
+def _once_per_line():
+    return F.col("pos").isNull() | (F.col("pos") == 0)
 
 
 def vocabulary_by_tier(lines: DataFrame, tiers=COLLECTION_TIERS) -> DataFrame:
-    """Files, lines, bytes, term occurrences and distinct terms of each tier.
+    """Files, lines, bytes, term occurrences and distinct terms of each tier, in one pass.
 
-    Additive figures are computed once per collection and then summed into the
-    tiers; distinct terms come from distinct (collection, word) pairs fanned
-    out to tiers, never from re-reading the lines.
+    The lines are read and tokenized once; a grouping-sets aggregation gives
+    per-file and per-word figures of each collection, which are fanned out to
+    the tiers holding the collection and reduced again.
     """
-    vis = with_collection(visible_lines(lines))
-    per_collection = _line_stats(vis, "collection")
-    tier_rows = per_collection.select(
-        F.explode(tiers_holding(F.col("collection"), tiers)).alias("tier"), "files", "lines", "bytes", "terms")
-    additive = tier_rows.groupBy("tier").agg(*[F.sum(c).alias(c) for c in ("files", "lines", "bytes", "terms")])
-    distinct_terms = (term_counts_by_collection(lines)
-                      .select(F.explode(tiers_holding(F.col("collection"), tiers)).alias("tier"), "word")
-                      .groupBy("tier").agg(F.count_distinct("word").alias("distinct_terms")))
+    rows = _line_rows(lines, (F.coalesce(F.octet_length("value"), F.lit(0)) + F.lit(1)).alias("b"))
+    g = rows.groupingSets([["collection", "word"], ["collection", "path"]], "collection", "word", "path").agg(
+        F.grouping_id().alias("gid"),
+        F.count(F.when(_once_per_line(), F.lit(1))).alias("lines"),
+        F.sum(F.when(_once_per_line(), F.col("b"))).alias("bytes"),
+        F.sum(F.when(_once_per_line(), F.col("occ"))).alias("terms"))
+    per_word, per_file = F.col("gid") == 1, F.col("gid") == 2
+    fanned = (g.where((per_word & F.col("word").isNotNull()) | per_file)
+              .select("gid", "word", "lines", "bytes", "terms",
+                      F.explode(tiers_holding(F.col("collection"), tiers)).alias("tier")))
+    reduced = fanned.groupBy("tier", "gid", "word").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("lines").alias("lines"), F.sum("bytes").alias("bytes"),
+        F.sum("terms").alias("terms"))
+    per_tier = reduced.groupBy("tier").agg(
+        F.sum(F.when(per_file, F.col("rows"))).alias("files"),
+        F.sum(F.when(per_file, F.col("lines"))).alias("lines"),
+        F.sum(F.when(per_file, F.col("bytes"))).alias("bytes"),
+        F.sum(F.when(per_file, F.col("terms"))).alias("terms"),
+        F.count(F.when(per_word, F.lit(1))).alias("distinct_terms"))
     all_tiers = lines.sparkSession.createDataFrame([(t,) for t in sorted(tiers)], "tier INT")
-    return (all_tiers.join(additive, "tier", "left").join(distinct_terms, "tier", "left")
+    return (all_tiers.join(per_tier, "tier", "left")
             .select(F.col("tier").cast("int"),
                     *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
                       for c in ("files", "lines", "bytes", "terms", "distinct_terms")]))
@@ -153,10 +174,6 @@ def lost_non_ascii_words(lines: DataFrame) -> DataFrame:
             .groupBy("collection", "word").agg(F.count(F.lit(1)).alias("n")))
 
 
-# Blank: empty or only white space, Unicode white space (such as U+00A0) included.
-BLANK_PATTERN = r"(?U)^\s*$"
-
-
 def file_line_stats(lines: DataFrame) -> DataFrame:
     """Per file, hidden files included: lines, NULL lines, bytes, longest line, terms."""
     return (lines.groupBy("path").agg(
@@ -170,24 +187,34 @@ def file_line_stats(lines: DataFrame) -> DataFrame:
 
 
 def collection_summary(lines: DataFrame, objects: DataFrame) -> DataFrame:
-    """Files (listed, hidden, empty), lines, blank lines, terms and distinct terms per collection."""
+    """Files (listed, hidden, empty), lines, blank lines, terms and distinct terms per collection.
+
+    The lines are read and tokenized once: a grouping-sets aggregation yields
+    one row per (collection, file) and per (collection, term); the file rows are
+    matched against the listing in the same chain, and one final aggregation
+    per collection gives every figure.
+    """
+    rows = _line_rows(lines, (F.col("value").isNull() | F.col("value").rlike(BLANK_PATTERN)).alias("blank"))
+    g = rows.groupingSets([["collection", "word"], ["collection", "path"]], "collection", "word", "path").agg(
+        F.grouping_id().alias("gid"),
+        F.count(F.when(_once_per_line(), F.lit(1))).alias("lines"),
+        F.count(F.when(_once_per_line() & F.col("blank"), F.lit(1))).alias("blank_lines"),
+        F.sum(F.when(_once_per_line(), F.col("occ"))).alias("terms"))
+    loaded = g.where(((F.col("gid") == 1) & F.col("word").isNotNull()) | (F.col("gid") == 2))
     listed = (objects.where(F.col("object_key").rlike("^input/[^/]+/[^/]+$"))
-              .select(F.col("object_key").alias("path"), collection_of("object_key").alias("collection"),
+              .select(F.col("object_key").alias("l_path"), collection_of("object_key").alias("l_collection"),
                       is_hidden("object_key").alias("hidden")))
-    loaded_paths = lines.select("path").distinct()
-    empty = (listed.where(~F.col("hidden")).join(loaded_paths, "path", "left_anti")
-             .groupBy("collection").agg(F.count(F.lit(1)).alias("empty_files")))
-    listing = listed.groupBy("collection").agg(
-        F.count(F.lit(1)).alias("listed_files"), F.count_if("hidden").alias("hidden_files"))
-    vis = with_collection(visible_lines(lines))
-    line_stats = vis.groupBy("collection").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_if(F.col("value").isNull() | F.col("value").rlike(BLANK_PATTERN)).alias("blank_lines"),
-        F.sum(T.term_count("value")).cast("bigint").alias("terms"))
-    distinct_terms = (term_counts_by_collection(lines).groupBy("collection")
-                      .agg(F.count(F.lit(1)).alias("distinct_terms")))
-    out = (listing.join(empty, "collection", "full").join(line_stats, "collection", "full")
-           .join(distinct_terms, "collection", "full"))
+    both = loaded.join(listed, (F.col("gid") == 2) & (F.col("path") == F.col("l_path")), "full")
+    coll = F.coalesce(F.col("collection"), F.col("l_collection"))
+    is_listed = F.col("l_path").isNotNull()
+    out = both.groupBy(coll.alias("collection")).agg(
+        F.count(F.when(is_listed, F.lit(1))).alias("listed_files"),
+        F.count(F.when(is_listed & F.col("hidden"), F.lit(1))).alias("hidden_files"),
+        F.count(F.when(is_listed & ~F.col("hidden") & F.col("gid").isNull(), F.lit(1))).alias("empty_files"),
+        F.sum(F.when(F.col("gid") == 2, F.col("lines"))).alias("lines"),
+        F.sum(F.when(F.col("gid") == 2, F.col("blank_lines"))).alias("blank_lines"),
+        F.sum(F.when(F.col("gid") == 2, F.col("terms"))).alias("terms"),
+        F.count(F.when(F.col("gid") == 1, F.lit(1))).alias("distinct_terms"))
     cols = ("listed_files", "hidden_files", "empty_files", "lines", "blank_lines", "terms", "distinct_terms")
     return out.select("collection", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in cols])
 
