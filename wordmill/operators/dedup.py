@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from wordmill.functions import terms as T
 from wordmill.operators.corpus import line_terms
 from wordmill.operators.csvdocs import documents
+from wordmill.session import materialize
 
 
 def positions_within(df: DataFrame, key: str, order: str | list[str], partitions: int | None = None) -> DataFrame:
@@ -32,9 +33,7 @@ def positions_within(df: DataFrame, key: str, order: str | list[str], partitions
     numbered = (df.repartitionByRange(n, key, *order).sortWithinPartitions(key, *order)
                 .withColumn("_pid", F.spark_partition_id())
                 .withColumn("_mid", F.monotonically_increasing_id()))
-    from wordmill.session import checkpoint_root
-    checkpoint_root(spark)
-    numbered = numbered.checkpoint(eager=True)
+    numbered = materialize(numbered)
     stats = numbered.groupBy("_pid", key).agg(F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_cnt"))
     w = Window.partitionBy(key).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     stats = stats.withColumn("_before", F.coalesce(F.sum("_cnt").over(w), F.lit(0)))
@@ -90,7 +89,7 @@ def near_duplicate_files(lines: DataFrame, threshold: float = 0.8, min_terms: in
     hashes: a pair at J = 0.8 becomes a candidate with probability above 0.99);
     every candidate is then checked against the exact term sets.
     """
-    sets = line_terms(lines, "path").select("path", "word").distinct()
+    sets = materialize(line_terms(lines, "path").select("path", "word").distinct())
     sig = minhash_signatures(sets, "path", "word", bands, rows).where(F.col("n_items") >= min_terms)
     banded = sig.select("path", "n_items", F.posexplode(
         F.transform(F.sequence(F.lit(0), F.lit(bands - 1)),
@@ -120,20 +119,18 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     folder every round, so lineage stays short and a lost executor only
     repeats the current round.
     """
-    from wordmill.session import checkpoint_root
-    checkpoint_root(edges.sparkSession)
-    both = (edges.select(F.col("src").alias("u"), F.col("dst").alias("v"))
-            .unionByName(edges.select(F.col("dst").alias("u"), F.col("src").alias("v")))
-            .where(F.col("u") != F.col("v")).distinct().checkpoint(eager=True))
-    labels = both.select(F.col("u").alias("node")).distinct().withColumn("label", F.col("node")).checkpoint(eager=True)
+    both = materialize(edges.select(F.col("src").alias("u"), F.col("dst").alias("v"))
+                       .unionByName(edges.select(F.col("dst").alias("u"), F.col("src").alias("v")))
+                       .where(F.col("u") != F.col("v")).distinct())
+    labels = materialize(both.select(F.col("u").alias("node")).distinct().withColumn("label", F.col("node")))
     for _ in range(max_rounds):
         via = (both.join(labels.select(F.col("node").alias("v"), F.col("label").alias("nl")), "v")
                .groupBy("u").agg(F.min("nl").alias("nl")).withColumnRenamed("u", "node"))
         step = (labels.join(via, "node", "left")
                 .select("node", F.least("label", F.coalesce("nl", "label")).alias("label")))
-        jumped = (step.join(step.select(F.col("node").alias("label"), F.col("label").alias("ll")), "label", "left")
-                  .select("node", F.least("label", F.coalesce("ll", "label")).alias("label"))
-                  .checkpoint(eager=True))
+        jumped = materialize(
+            step.join(step.select(F.col("node").alias("label"), F.col("label").alias("ll")), "label", "left")
+            .select("node", F.least("label", F.coalesce("ll", "label")).alias("label")))
         changed = (jumped.join(labels.withColumnRenamed("label", "old"), "node")
                    .where(F.col("label") != F.col("old")).limit(1).count())
         labels = jumped
