@@ -213,7 +213,8 @@ HAVING epoch_us(min(arrived_at)) - epoch_us(min(written_at)) > 3600000000"""
 
 DUPLICATE_LINES_SQL = """
 WITH k AS (
-  SELECT path, trim(regexp_replace(lower(replace(value, chr(160), ' ')), '[ \\t\\n\\x0B\\f\\r]+', ' ', 'g')) AS line_key
+  SELECT path, trim(regexp_replace(lower(replace(replace(value, chr(160), ' '), 'İ', 'i' || chr(775))),
+                                   '[ \\t\\n\\x0B\\f\\r]+', ' ', 'g')) AS line_key
   FROM corpus_lines WHERE NOT regexp_matches(path, '(^|/)[_.][^/]*$')
 )
 SELECT line_key, count(*) AS occurrences, count(DISTINCT path) AS files
