@@ -60,3 +60,10 @@ def gauge_maxima_replay(samples: DataFrame, window_seconds: int = 300, delay_sec
     return (flagged.where(~F.col("late"))
             .groupBy("cluster_id", "metric", floor_to("ts", window_seconds).alias("window_start"))
             .agg(F.max("value").alias("max_value"), F.count(F.lit(1)).alias("samples")))
+
+
+def late_gauge_samples(samples: DataFrame, window_seconds: int = 300, delay_seconds: int = 600) -> DataFrame:
+    """Gauge samples the five-minute maxima ignore as late, with the watermark they met."""
+    return (late_flags(samples, "ts", "received_at", window_seconds, delay_seconds)
+            .where(F.col("late"))
+            .select("cluster_id", "metric", "ts", "value", "received_at", "watermark"))
