@@ -1,7 +1,7 @@
 """The two batch jobs, path to path, runnable with spark-submit.
 
-    spark-submit -m wordmill.plans.jobs word_count     <input> <output>
-    spark-submit -m wordmill.plans.jobs inverted_index <input> <output>
+    spark-submit --py-files wordmill.zip wordmill/plans/jobs.py word_count     <input> <output>
+    spark-submit --py-files wordmill.zip wordmill/plans/jobs.py inverted_index <input> <output>
 
 ``word_count`` reads raw text files (a tier folder is read through its
 ``<tier>/*/*`` collection glob) and writes ``word<TAB>count`` lines.
