@@ -49,6 +49,14 @@ def extract_terms(df: DataFrame, col: str = "text", out: str = "word",
     return df.select(*others, F.explode(T.terms(col, stopwords, min_length)).alias(out))
 
 
+def extract_distinct_terms(df: DataFrame, col: str = "text", out: str = "word",
+                           stopwords=T.STOPWORDS, min_length: int = T.MIN_TERM_LENGTH) -> DataFrame:
+    """One row per distinct kept term of each row: enough for posting lists, and
+    a row that repeats a word sends it through the shuffle once."""
+    others = [c for c in df.columns if c != col]
+    return df.select(*others, F.explode(F.array_distinct(T.terms(col, stopwords, min_length))).alias(out))
+
+
 def count_terms(df: DataFrame, col: str = "word") -> DataFrame:
     """``(word, n)``: occurrences per word, partially aggregated before the shuffle."""
     return df.groupBy(F.col(col).alias("word")).agg(F.count(F.lit(1)).alias("n"))

@@ -58,12 +58,13 @@ def format_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def collect_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sorted distinct non-NULL ids of every term of the CSV records."""
-    return P.collect_postings(P.extract_terms(csv_records(spark, tables_dir).select("doc_id", "text")))
+    return P.collect_postings(P.extract_distinct_terms(csv_records(spark, tables_dir).select("doc_id", "text")))
 
 
 def format_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``word<TAB>[id, id]`` lines over all CSV records."""
-    return P.format_postings(P.collect_postings(P.extract_terms(csv_records(spark, tables_dir).select("doc_id", "text"))))
+    records = csv_records(spark, tables_dir).select("doc_id", "text")
+    return P.format_postings(P.collect_postings(P.extract_distinct_terms(records)))
 
 
 def write_text(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -33,7 +33,7 @@ def word_count_frame(lines: DataFrame, col: str = "text", stopwords=STOPWORDS,
 def inverted_index_frame(records: DataFrame, stopwords=STOPWORDS, min_length: int = MIN_TERM_LENGTH) -> DataFrame:
     """``word<TAB>[id, id]`` lines of any ``(doc_id, text)`` DataFrame."""
     return (records.select("doc_id", "text")
-            .transform(P.extract_terms, "text", "word", stopwords, min_length)
+            .transform(P.extract_distinct_terms, "text", "word", stopwords, min_length)
             .transform(P.collect_postings).transform(P.format_postings))
 
 
