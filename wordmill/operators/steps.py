@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordmill.functions.timecols import micros, whole_seconds_between
-from wordmill.operators.series import window_maxima
+from wordmill.operators.series import bins_of, window_maxima
 
 FINISHED_STATES = ("COMPLETED", "FAILED")
 TERMINAL_STATES = ("COMPLETED", "FAILED", "CANCELLED")
@@ -241,7 +241,6 @@ def overlapping_steps(step_status: DataFrame, bin_seconds: int = 3600) -> DataFr
     active in the same hour meet; a pair is emitted once, from the bin where
     its overlap begins.
     """
-    from wordmill.operators.series import bins_of
     spans = step_spans(step_status).select("*", F.explode(bins_of("s_start", "s_end", bin_seconds)).alias("bin"))
     a = spans.select(*[F.col(c).alias(f"a_{c}") for c in ("step_id", "s_start", "s_end")], "cluster_id", "bin")
     b = spans.select(*[F.col(c).alias(f"b_{c}") for c in ("step_id", "s_start", "s_end")], "cluster_id", "bin")

@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 
 from wordmill.operators import steps as S
 from wordmill.operators import text as P
+from wordmill.operators.csvdocs import BLANK_CSV_LINE
 from wordmill.operators import tiers as R
 from wordmill.operators.corpus import visible_lines, with_collection
 from wordmill.plans.corpus import STOPWORD_LIST_SQL, VISIBLE_TERMS_SQL
 from wordmill.plans.index import CSV_RECORDS_SQL, CSV_TIERS_SQL, csv_records, shard_tiers
 from wordmill.plans.runs import FINAL_STEPS_SQL, _gauges, _steps
 from wordmill.session import scratch_path
+from wordmill.sources.sinks import write_text as write_text_files
 from wordmill.sources.tables import CORPUS_LINES, read_table
 
 
@@ -69,15 +71,13 @@ def format_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The corpus's ``word<TAB>count`` lines written as text part files to a new folder, read back."""
-    from wordmill.sources.sinks import write_text as write
     out = scratch_path(spark, "word-counts")
-    write(P.format_counts(P.count_terms(P.extract_terms(_text_lines(spark, tables_dir)))), out)
+    write_text_files(P.format_counts(P.count_terms(P.extract_terms(_text_lines(spark, tables_dir)))), out)
     return spark.read.text(out)
 
 
 def project_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """CSV fields bound by position (``_c0``, ``_c1``, extra fields dropped) as ``(doc_id, text)``."""
-    from wordmill.operators.csvdocs import BLANK_CSV_LINE
     lines = read_table(spark, tables_dir, "csv_lines", "line").where(~F.col("line").rlike(BLANK_CSV_LINE))
     positional = lines.select(F.from_csv("line", "_c0 STRING, _c1 STRING, _c2 STRING").alias("r")).select("r.*")
     return P.project_documents(positional, 0, 1)

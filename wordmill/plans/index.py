@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordmill.operators import csvdocs as D
+from wordmill.operators.csv_multiline import parse_csv_multiline as parse_multiline
 from wordmill.operators import index as X
 from wordmill.operators.tiers import build_csv_tiers
 from wordmill.plans.corpus import STOPWORD_LIST_SQL
-from wordmill.sources.tables import BUCKET_OBJECTS, CSV_LINES, read_table
+from wordmill.session import scratch_path
+from wordmill.sources.csv import scan_csv
+from wordmill.sources.tables import BUCKET_OBJECTS, CORPUS_LINES, CSV_LINES, read_table
 
 
 def csv_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -34,7 +37,6 @@ def csv_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     checkpoint folder (clean records and quarantined lines in separate
     partitions); the quarantined lines are read back from it.
     """
-    from wordmill.session import scratch_path
     out = scratch_path(spark, "csv-quarantine")
     D.split_quarantine(read_table(spark, tables_dir, CSV_LINES, "shard", "line_no", "line"), out)
     return (spark.read.parquet(out).where(F.col("is_clean").cast("string") == "false")
@@ -188,8 +190,7 @@ FROM chosen GROUP BY word"""
 
 def parse_csv_multiline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shard records under standard quoting: quoted line breaks and doubled quotes kept."""
-    from wordmill.operators.csv_multiline import parse_csv_multiline as parse
-    return parse(read_table(spark, tables_dir, CSV_LINES, "shard", "line_no", "line"))
+    return parse_multiline(read_table(spark, tables_dir, CSV_LINES, "shard", "line_no", "line"))
 
 
 def prepare_csv_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -199,9 +200,6 @@ def prepare_csv_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     written to a new folder below the shared checkpoint folder and the returned
     rows are what the index job's reader sees in them.
     """
-    from wordmill.session import scratch_path
-    from wordmill.sources.csv import scan_csv
-    from wordmill.sources.tables import CORPUS_LINES
     docs = D.cleaned_line_documents(read_table(spark, tables_dir, CORPUS_LINES, "path", "line_no", "value"))
     out = scratch_path(spark, "csv_clean")
     D.write_csv_shards(docs, out, shards=spark.sparkContext.defaultParallelism)
