@@ -27,10 +27,12 @@ def positions_within(df: DataFrame, key: str, order: str | list[str], partitions
     recomputation after a lost executor sees the same numbering.  (key, order)
     must be unique.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [order] if isinstance(order, str) else list(order)
-    numbered = (df.repartitionByRange(n, key, *order).sortWithinPartitions(key, *order)
+    # Without an explicit count, adaptive execution sizes the range partitions
+    # by bytes; coalescing keeps them contiguous, so the numbering stays valid.
+    ranged = (df.repartitionByRange(partitions, key, *order) if partitions
+              else df.repartitionByRange(key, *order))
+    numbered = (ranged.sortWithinPartitions(key, *order)
                 .withColumn("_pid", F.spark_partition_id())
                 .withColumn("_mid", F.monotonically_increasing_id()))
     numbered = materialize(numbered)

@@ -21,20 +21,26 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+# A scan split into fewer parts than this (bounded by the cluster's cores) is
+# spread before per-row work; larger tables are never reshuffled.
+SPREAD_PARTITIONS = 64
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str, *columns: str, spread: bool = True) -> DataFrame:
     """Read one table, optionally projecting it to ``columns`` right at the scan.
 
     A small table stored as one Parquet row group scans as a single task, which
     would also run all the per-row work (tokenising) downstream of it.  When the
-    scan has fewer partitions than the cluster's default parallelism the rows
-    are spread round-robin first; a large table already scans as many
-    partitions and is left as it is, so no extra shuffle appears at scale.
+    scan has fewer than ``min(cores, 64)`` partitions its rows are spread
+    round-robin first; a large table already scans as many partitions and is
+    left as it is, so no extra shuffle appears at scale, and a small table on a
+    big cluster is never cut into thousands of tiny tasks.
     """
     df = spark.read.parquet(table_path(tables_dir, name))
     if columns:
         df = df.select(*columns)
     if spread:
-        target = spark.sparkContext.defaultParallelism
+        target = min(spark.sparkContext.defaultParallelism, SPREAD_PARTITIONS)
         if df.rdd.getNumPartitions() < target:
             df = df.repartition(target)
     return df
