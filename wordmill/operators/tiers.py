@@ -33,8 +33,9 @@ def tiers_by_shard_prefix(df: DataFrame, shard_col: str = "shard", percents=TIER
     still count towards N.
     """
     listing = (shards if shards is not None else df).select(F.col(shard_col).alias("_shard")).distinct()
+    total = listing.select(F.count(F.lit(1))).scalar()
     ranked = (listing.withColumn("rank", F.row_number().over(Window.orderBy("_shard")))
-              .withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy())))
+              .withColumn("_n", total))
     cuts = F.array(*[F.when(F.col("rank") <= shard_cut(F.col("_n"), p), F.lit(p)) for p in percents])
     tiers = ranked.select("_shard", "rank", F.explode(F.filter(cuts, lambda t: t.isNotNull())).alias("tier"))
     return (df.join(tiers, df[shard_col] == tiers["_shard"])
