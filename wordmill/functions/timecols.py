@@ -30,11 +30,6 @@ def trunc_div(numerator: Column, denominator: int) -> Column:
     return ((numerator - numerator % F.lit(denominator)) / F.lit(denominator)).cast("bigint")
 
 
-def seconds_between(start: str | Column, end: str | Column) -> Column:
-    """Exact seconds from start to end as DOUBLE."""
-    return (micros(end) - micros(start)) / F.lit(float(MICROS))
-
-
 def floor_to(ts: str | Column, seconds: int) -> Column:
     """Start of the epoch-aligned bucket of the given width holding ts."""
     size = seconds * MICROS

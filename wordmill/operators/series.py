@@ -51,10 +51,6 @@ def bins_of(start: str | Column, end: str | Column, seconds: int = HOUR) -> Colu
     return F.when(micros(e) > micros(s), F.sequence(first, last)).otherwise(F.array().cast("array<bigint>"))
 
 
-def bin_start_micros(b: Column, seconds: int = HOUR) -> Column:
-    return b * F.lit(seconds * MICROS)
-
-
 def window_maxima(windows: DataFrame, samples: DataFrame, key: str,
                   bin_seconds: int = HOUR) -> DataFrame:
     """Greatest sample value per (window, metric) over ``[w_start, w_end)``.

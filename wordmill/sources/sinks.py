@@ -14,11 +14,3 @@ def write_text(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     if len(df.columns) != 1:
         raise ValueError(f"write_text needs exactly one column, got {df.columns}")
     df.write.mode(mode).text(path)
-
-
-def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists",
-                  partition_by: tuple[str, ...] = ()) -> None:
-    writer = df.write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
