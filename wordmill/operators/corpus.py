@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from wordmill.functions import terms as T
 from wordmill.functions.paths import collection_of, is_hidden
 from wordmill.functions.tiers import COLLECTION_TIERS, tiers_holding
-from wordmill.functions.timecols import micros, whole_seconds_between
+from wordmill.functions.timecols import micros, utc_date, whole_seconds_between
 
 
 # Blank: empty or only white space, Unicode white space (such as U+00A0) included.
@@ -280,3 +280,19 @@ def collection_vocabulary_overlap(lines: DataFrame) -> DataFrame:
     union = F.col("va") + F.col("vb") - F.col("shared")
     return out.select("a", "b", F.col("shared").cast("bigint"), union.cast("bigint").alias("union_size"),
                       (F.col("shared") / union).alias("jaccard"))
+
+
+def new_terms_per_day(lines: DataFrame) -> DataFrame:
+    """Per UTC day of file writes: distinct terms, terms seen for the first time, running vocabulary.
+
+    Each term's first day is a ``min`` aggregate (reduced map-side); the
+    running total is a window over the days only, one row per day.
+    """
+    per_day = line_terms(lines.withColumn("day", utc_date("written_at")), "day").select("day", "word").distinct()
+    first = per_day.groupBy("word").agg(F.min("day").alias("day"))
+    new = first.groupBy("day").agg(F.count(F.lit(1)).alias("new_terms"))
+    daily = per_day.groupBy("day").agg(F.count(F.lit(1)).alias("distinct_terms"))
+    w = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return (daily.join(new, "day", "left")
+            .select("day", "distinct_terms", F.coalesce("new_terms", F.lit(0)).alias("new_terms"))
+            .withColumn("vocabulary", F.sum("new_terms").over(w)))

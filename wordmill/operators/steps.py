@@ -285,3 +285,20 @@ def step_state_history(step_status: DataFrame) -> DataFrame:
         F.count_distinct("polled_at").alias("observations"))
     w = Window.partitionBy("step_id").orderBy("first_seen", "state")
     return h.withColumn("seq", F.row_number().over(w).cast("int"))
+
+
+def cost_per_input_mb(step_status: DataFrame, gauges: DataFrame, tier_sizes: DataFrame) -> DataFrame:
+    """Mean peak-based cost per input MB of completed word count and index runs, per job and tier.
+
+    Runs and input sizes are as in ``step_throughput``; costs as in
+    ``step_metrics``.  Runs without a cost are counted but not averaged.
+    """
+    runs = step_throughput(step_status, tier_sizes).select("step_id", "job", "tier", "input_bytes")
+    costs = step_metrics(step_status, gauges).select("step_id", "container_seconds", "mb_seconds")
+    mb = F.col("input_bytes") / F.lit(1048576.0)
+    j = runs.join(costs, "step_id", "left")
+    return j.groupBy("job", "tier").agg(
+        F.count(F.lit(1)).alias("runs"),
+        F.max(mb).alias("input_mb"),
+        F.avg(F.when(mb > 0, F.col("container_seconds") / mb)).alias("container_seconds_per_mb"),
+        F.avg(F.when(mb > 0, F.col("mb_seconds") / mb)).alias("mb_seconds_per_mb"))

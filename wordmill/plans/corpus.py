@@ -84,6 +84,11 @@ def duplicate_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.duplicate_lines(_lines(spark, tables_dir, "path", "value"))
 
 
+def new_terms_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the vocabulary grows with each day of file writes."""
+    return C.new_terms_per_day(_lines(spark, tables_dir, "path", "value", "written_at"))
+
+
 def collection_vocabulary_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shared vocabulary of each pair of collections."""
     return C.collection_vocabulary_overlap(_lines(spark, tables_dir, "path", "value"))
@@ -232,3 +237,16 @@ SELECT sa.collection AS a, sb.collection AS b, coalesce(shared, 0)::BIGINT AS sh
        coalesce(shared, 0) / (sa.n + sb.n - coalesce(shared, 0)) AS jaccard
 FROM sizes sa JOIN sizes sb ON sa.collection < sb.collection
 LEFT JOIN shared s ON s.a = sa.collection AND s.b = sb.collection"""
+
+
+NEW_TERMS_PER_DAY_SQL = VISIBLE_TERMS_SQL + """
+, per_day AS (
+  SELECT DISTINCT CAST(timezone('UTC', v.written_at) AS DATE) AS day, o.word
+  FROM occ o JOIN vis v USING (path, line_no)
+), first AS (SELECT word, min(day) AS day FROM per_day GROUP BY word),
+new AS (SELECT day, count(*) AS new_terms FROM first GROUP BY day),
+daily AS (SELECT day, count(*) AS distinct_terms FROM per_day GROUP BY day)
+SELECT day, distinct_terms, coalesce(new_terms, 0) AS new_terms,
+       CAST(sum(coalesce(new_terms, 0)) OVER (ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT)
+         AS vocabulary
+FROM daily LEFT JOIN new USING (day)"""

@@ -86,6 +86,12 @@ def step_throughput(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.step_throughput(_steps(spark, tables_dir), sizes)
 
 
+def cost_per_input_mb(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Peak-based container-seconds and MB-seconds per input MB, per job and tier."""
+    sizes = plan_tier_sizes(read_table(spark, tables_dir, BUCKET_OBJECTS, "object_key", "size_bytes"))
+    return S.cost_per_input_mb(_steps(spark, tables_dir), _gauges(spark, tables_dir), sizes)
+
+
 def overlapping_steps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs of steps that ran at the same time on one cluster."""
     return S.overlapping_steps(_steps(spark, tables_dir))
@@ -345,3 +351,14 @@ SELECT s.step_id,
        coalesce(sum(v) FILTER (WHERE metric = 'ContainerAllocated'), 0)::DOUBLE AS container_seconds,
        coalesce(sum(v) FILTER (WHERE metric = 'MemoryAllocatedMB'), 0)::DOUBLE AS mb_seconds
 FROM spans s LEFT JOIN parts p USING (step_id) GROUP BY s.step_id"""
+
+
+COST_PER_INPUT_MB_SQL = STEP_THROUGHPUT_SQL.replace("""
+SELECT step_id, r.job, r.tier, duration_s, coalesce(s.bytes, 0)::BIGINT AS input_bytes,""", """
+, thr AS (
+SELECT step_id, r.job, r.tier, duration_s, coalesce(s.bytes, 0)::BIGINT AS input_bytes,""") + """
+)
+SELECT t.job, t.tier, count(*) AS runs, max(t.input_bytes / 1048576) AS input_mb,
+       avg(CASE WHEN t.input_bytes > 0 THEN m.container_seconds / (t.input_bytes / 1048576) END) AS container_seconds_per_mb,
+       avg(CASE WHEN t.input_bytes > 0 THEN m.mb_seconds / (t.input_bytes / 1048576) END) AS mb_seconds_per_mb
+FROM thr t LEFT JOIN metrics m USING (step_id) GROUP BY t.job, t.tier"""
