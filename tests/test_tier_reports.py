@@ -1,3 +1,5 @@
+import os
+
 import pytest
 
 from wordmill.plans import tiers as Q
@@ -15,6 +17,27 @@ CASES = [
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_matches_expected_sql(spark, data_root, scale, name, sql):
-    import os
     d = os.path.join(data_root, scale)
     assert_matches(getattr(Q, name)(spark, d), d, sql)
+
+
+def test_tier_copies_are_readable_one_tier_at_a_time(spark, data_root):
+    import tempfile
+    from pyspark.sql import functions as F
+    d = os.path.join(data_root, "sf0.01")
+    out = os.path.join(tempfile.mkdtemp(), "raw")
+    plan = Q.build_raw_tiers(spark, d, copy_to=out)
+    copies = spark.read.parquet(out)
+    tier25 = copies.where(F.col("tier") == 25)
+    assert "PartitionFilters: [isnotnull(tier" in tier25._jdf.queryExecution().executedPlan().toString()
+    lines = spark.read.parquet(os.path.join(d, "corpus_lines.parquet"))
+    expected = lines.join(plan.where("tier = 25").select(F.col("source_key").alias("path")), "path").count()
+    assert tier25.count() == expected
+    assert copies.select("tier_key").distinct().count() == plan.join(
+        lines.select(F.col("path").alias("source_key")).distinct(), "source_key").count()
+    csv_out = os.path.join(tempfile.mkdtemp(), "csv")
+    csv_plan = Q.build_csv_tiers(spark, d, copy_to=csv_out)
+    csv_copies = spark.read.parquet(csv_out)
+    assert csv_copies.where("tier = 100").count() == spark.read.parquet(
+        os.path.join(d, "csv_lines.parquet")).join(
+        csv_plan.where("tier = 100").select(F.col("shard_key").alias("shard")), "shard").count()

@@ -101,6 +101,21 @@ def write_tiers(df: DataFrame, path: str, by=("tier",), fmt: str = "parquet", mo
     df.write.mode(mode).partitionBy(*by).format(fmt).save(path)
 
 
+def copy_tier_rows(rows: DataFrame, plan: DataFrame, source_col: str, path: str,
+                   plan_source_col: str = "source_key", mode: str = "errorifexists") -> None:
+    """Copy the rows of every planned source into each tier that holds it.
+
+    ``rows`` are the sources' contents (lines of raw files or of CSV shards),
+    ``plan`` is a tier plan ``(tier, <source>, tier_key)``.  The copies are
+    written once, partitioned by tier, and keep their ``tier_key``: each tier is
+    readable on its own (a filter on ``tier`` prunes the others) and every
+    copied object can be read back by its key.
+    """
+    keyed = plan.select("tier", F.col(plan_source_col).alias("_source"), "tier_key")
+    copies = rows.join(keyed, rows[source_col] == keyed["_source"]).drop("_source")
+    write_tiers(copies, path, by=("tier",), mode=mode)
+
+
 def shard_listing_check(objects: DataFrame, csv_lines: DataFrame, folder: str = CSV_FOLDER,
                         prefix: str = CSV_SHARD_PREFIX) -> DataFrame:
     """Objects of the CSV output folder: kind, size, emptiness and loaded line count."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wordmill.operators import tiers as R
+from wordmill.session import scratch_path
 from wordmill.sources.tables import BUCKET_OBJECTS, CORPUS_LINES, CSV_LINES, read_table
 
 
@@ -12,14 +13,30 @@ def _objects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, BUCKET_OBJECTS, "object_key", "size_bytes")
 
 
-def build_raw_tiers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Copy plan of the raw tiers: every listed file into each tier holding its collection."""
-    return R.build_raw_tiers(_objects(spark, tables_dir))
+def build_raw_tiers(spark: SparkSession, tables_dir: str, copy_to: str | None = None) -> DataFrame:
+    """Plan of the raw tiers (every listed file into each tier holding its collection), with the copy.
 
+    The loaded lines of every planned file are copied into each of its tiers
+    below ``copy_to`` (a new folder under the shared checkpoint folder by
+    default); the plan is returned.
+    """
+    plan = R.build_raw_tiers(_objects(spark, tables_dir))
+    lines = read_table(spark, tables_dir, CORPUS_LINES, "path", "line_no", "value")
+    R.copy_tier_rows(lines, plan, "path", copy_to or scratch_path(spark, "raw-tiers"))
+    return plan
 
-def build_csv_tiers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Copy plan of the CSV tiers: leading shares of the sorted shard listing."""
-    return R.build_csv_tiers(_objects(spark, tables_dir))
+
+def build_csv_tiers(spark: SparkSession, tables_dir: str, copy_to: str | None = None) -> DataFrame:
+    """Plan of the CSV tiers (leading shares of the sorted shard listing), with the copy.
+
+    The lines of every chosen shard are copied into each of its tiers below
+    ``copy_to`` (a new folder under the shared checkpoint folder by default);
+    the plan is returned.
+    """
+    plan = R.build_csv_tiers(_objects(spark, tables_dir))
+    lines = read_table(spark, tables_dir, CSV_LINES, "shard", "line_no", "line")
+    R.copy_tier_rows(lines, plan, "shard", copy_to or scratch_path(spark, "csv-tiers"), plan_source_col="shard_key")
+    return plan
 
 
 def tier_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
