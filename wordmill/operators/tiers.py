@@ -7,11 +7,12 @@ labels count collections or files, never bytes or rows, and nothing is random.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordmill.functions.paths import collection_of, file_name, is_hidden
 from wordmill.functions.tiers import COLLECTION_TIERS, TIER_PERCENTS, shard_cut, tiers_holding
+from wordmill.operators.dedup import positions_within
 
 RAW_PREFIX = "input/"
 CSV_SHARD_PREFIX = "output/csv_clean/part-"
@@ -28,14 +29,17 @@ def tiers_by_shard_prefix(df: DataFrame, shard_col: str = "shard", percents=TIER
     """Add ``tier`` and ``rank``: tier p keeps the first ``max(1, floor(N*p/100))`` shards.
 
     Shards sort as strings.  The rank is computed over the shard list only (one
-    row per shard, never per record) and joined back on the shard name.  Pass
+    row per shard, never per record, numbered without a single-task sort) and
+    joined back on the shard name.  Pass
     the full listing as ``shards`` when some shards hold no rows, since they
     still count towards N.
     """
     listing = (shards if shards is not None else df).select(F.col(shard_col).alias("_shard")).distinct()
     total = listing.select(F.count(F.lit(1))).scalar()
-    ranked = (listing.withColumn("rank", F.row_number().over(Window.orderBy("_shard")))
-              .withColumn("_n", total))
+    # Ranks come from range partitions numbered per task, so a listing of
+    # millions of shards is never sorted by one task.
+    ranked = (positions_within(listing.withColumn("_all", F.lit(0)), "_all", "_shard")
+              .select("_shard", F.col("pos").alias("rank")).withColumn("_n", total))
     cuts = F.array(*[F.when(F.col("rank") <= shard_cut(F.col("_n"), p), F.lit(p)) for p in percents])
     tiers = ranked.select("_shard", "rank", F.explode(F.filter(cuts, lambda t: t.isNotNull())).alias("tier"))
     return (df.join(tiers, df[shard_col] == tiers["_shard"])
