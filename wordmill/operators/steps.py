@@ -254,20 +254,30 @@ def overlapping_steps(step_status: DataFrame, bin_seconds: int = 3600) -> DataFr
                     whole_seconds_between(lo, hi).alias("overlap_s"))
 
 
-def cluster_instance_hours(clusters: DataFrame, step_status: DataFrame, as_of: Column | None = None) -> DataFrame:
+def cluster_instance_hours(clusters: DataFrame, step_status: DataFrame, as_of: Column | None = None,
+                           bin_seconds: int = 86400) -> DataFrame:
     """Up time, instance-hours and busy seconds (union of step spans) per cluster.
 
-    The union is computed per cluster over its steps' spans, sorted by start; a
-    new stretch begins when a span starts after every earlier span has ended.
+    Spans are cut at day boundaries; pieces of different days cannot overlap,
+    so the union is the sum of per-(cluster, day) unions.  Within a day the
+    pieces are sorted by start, and a new stretch begins when a piece starts
+    after every earlier piece has ended.  No task sees more than one cluster-day
+    of steps.
     """
     if as_of is None:
         as_of = step_status.select(F.max("polled_at")).scalar()
-    spans = step_spans(step_status).select("cluster_id", micros("s_start").alias("s"), micros("s_end").alias("e"))
-    w = Window.partitionBy("cluster_id").orderBy("s", "e")
+    size = bin_seconds * 1_000_000
+    spans = step_spans(step_status).select(
+        "cluster_id", micros("s_start").alias("s"), micros("s_end").alias("e"),
+        F.explode(bins_of("s_start", "s_end", bin_seconds)).alias("bin"))
+    pieces = spans.select("cluster_id", "bin",
+                          F.greatest("s", F.col("bin") * F.lit(size)).alias("s"),
+                          F.least("e", (F.col("bin") + F.lit(1)) * F.lit(size)).alias("e"))
+    w = Window.partitionBy("cluster_id", "bin").orderBy("s", "e")
     prev_end = F.max("e").over(w.rowsBetween(Window.unboundedPreceding, -1))
-    spans = spans.withColumn("_new", F.when(prev_end.isNull() | (F.col("s") > prev_end), 1).otherwise(0))
-    spans = spans.withColumn("_grp", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    busy = (spans.groupBy("cluster_id", "_grp").agg((F.max("e") - F.min("s")).alias("len"))
+    pieces = pieces.withColumn("_new", F.when(prev_end.isNull() | (F.col("s") > prev_end), 1).otherwise(0))
+    pieces = pieces.withColumn("_grp", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    busy = (pieces.groupBy("cluster_id", "bin", "_grp").agg((F.max("e") - F.min("s")).alias("len"))
             .groupBy("cluster_id").agg(F.sum("len").alias("busy_us")))
     end = F.coalesce(F.col("terminated_at"), as_of)
     up = whole_seconds_between("created_at", end)
