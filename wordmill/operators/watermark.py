@@ -19,9 +19,14 @@ from wordmill.functions.timecols import MICROS, bucket_index, floor_to, micros
 from wordmill.operators.series import max_before
 
 
-def late_flags(df: DataFrame, event: str, arrival: str, window_seconds: int, delay_seconds: int) -> DataFrame:
-    """Add ``watermark`` (as seen on arrival) and ``late`` to rows with event and arrival times."""
-    seen = max_before(df, arrival, event, "_max_seen")
+def late_flags(df: DataFrame, event: str, arrival: str, window_seconds: int, delay_seconds: int,
+               chunk_seconds: int = 86400) -> DataFrame:
+    """Add ``watermark`` (as seen on arrival) and ``late`` to rows with event and arrival times.
+
+    ``chunk_seconds`` sizes the arrival-time chunks of the running maximum: a
+    chunk's rows share one task, so dense inputs (gauge samples) use hours.
+    """
+    seen = max_before(df, arrival, event, "_max_seen", chunk_seconds)
     wm = F.timestamp_micros(micros("_max_seen") - F.lit(delay_seconds * MICROS))
     window_end_us = (bucket_index(event, window_seconds) + F.lit(1)) * F.lit(window_seconds * MICROS)
     return (seen.withColumn("watermark", wm)
@@ -56,7 +61,7 @@ def late_files(lines: DataFrame, window_seconds: int = 3600, delay_seconds: int
 
 def gauge_maxima_replay(samples: DataFrame, window_seconds: int = 300, delay_seconds: int = 600) -> DataFrame:
     """Five-minute maxima of samples that were not late when they were received."""
-    flagged = late_flags(samples, "ts", "received_at", window_seconds, delay_seconds)
+    flagged = late_flags(samples, "ts", "received_at", window_seconds, delay_seconds, chunk_seconds=3600)
     return (flagged.where(~F.col("late"))
             .groupBy("cluster_id", "metric", floor_to("ts", window_seconds).alias("window_start"))
             .agg(F.max("value").alias("max_value"), F.count(F.lit(1)).alias("samples")))
@@ -64,6 +69,6 @@ def gauge_maxima_replay(samples: DataFrame, window_seconds: int = 300, delay_sec
 
 def late_gauge_samples(samples: DataFrame, window_seconds: int = 300, delay_seconds: int = 600) -> DataFrame:
     """Gauge samples the five-minute maxima ignore as late, with the watermark they met."""
-    return (late_flags(samples, "ts", "received_at", window_seconds, delay_seconds)
+    return (late_flags(samples, "ts", "received_at", window_seconds, delay_seconds, chunk_seconds=3600)
             .where(F.col("late"))
             .select("cluster_id", "metric", "ts", "value", "received_at", "watermark"))
