@@ -7,6 +7,7 @@ CASES = [
     ("parse_csv_documents", Q.PARSE_CSV_DOCUMENTS_SQL),
     ("csv_quarantine", Q.CSV_QUARANTINE_SQL),
     ("duplicate_doc_ids", Q.DUPLICATE_DOC_IDS_SQL),
+    ("padded_id_variants", Q.PADDED_ID_VARIANTS_SQL),
     ("postings_with_tf", Q.POSTINGS_WITH_TF_SQL),
     ("document_frequency", Q.DOCUMENT_FREQUENCY_SQL),
     ("longest_posting_lists", Q.LONGEST_POSTING_LISTS_SQL),

@@ -92,6 +92,24 @@ def duplicate_doc_ids(records: DataFrame) -> DataFrame:
         .where(F.col("records") >= 2))
 
 
+def canonical_id(doc_id):
+    """An id without surrounding white space, case, a ``doc-`` prefix or leading zeros."""
+    key = F.lower(F.regexp_replace(doc_id, r"^\s+|\s+$", ""))
+    key = F.regexp_replace(key, r"^doc-", "")
+    return F.regexp_replace(key, r"^0+([0-9])", "$1")
+
+
+def padded_id_variants(records: DataFrame) -> DataFrame:
+    """Ids that differ only by padding, zero padding or a ``doc-`` prefix.
+
+    The index keeps ``007``, ``7`` and ``doc-7`` apart; this lists each
+    canonical id written in two or more ways, with its variants and records.
+    """
+    return (documents(records).groupBy(canonical_id(F.col("doc_id")).alias("canonical_id"))
+            .agg(F.array_sort(F.collect_set("doc_id")).alias("variants"), F.count(F.lit(1)).alias("records"))
+            .where(F.size("variants") >= 2))
+
+
 def cleaned_line_documents(lines: DataFrame) -> DataFrame:
     """``(doc_id, text)``: one document per non-blank line of the visible raw files.
 

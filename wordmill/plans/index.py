@@ -48,6 +48,11 @@ def duplicate_doc_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return D.duplicate_doc_ids(csv_records(spark, tables_dir))
 
 
+def padded_id_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Canonical CSV ids written in several ways, with their variants."""
+    return D.padded_id_variants(csv_records(spark, tables_dir))
+
+
 def postings_with_tf(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Occurrences of each term in each document."""
     return X.postings_with_tf(csv_records(spark, tables_dir))
@@ -130,6 +135,15 @@ DUPLICATE_DOC_IDS_SQL = CSV_RECORDS_SQL + """
 SELECT doc_id, count(*) AS records, list_sort(list(DISTINCT shard)) AS shards, count(DISTINCT text) AS distinct_texts
 FROM records WHERE doc_id IS NOT NULL GROUP BY doc_id HAVING count(*) >= 2"""
 
+PADDED_ID_VARIANTS_SQL = CSV_RECORDS_SQL + """
+, keyed AS (
+  SELECT doc_id, regexp_replace(regexp_replace(lower(regexp_replace(doc_id, '^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$', '', 'g')),
+                                               '^doc-', ''), '^0+([0-9])', '\\1') AS canonical_id
+  FROM records WHERE doc_id IS NOT NULL
+)
+SELECT canonical_id, list_sort(list(DISTINCT doc_id)) AS variants, count(*) AS records
+FROM keyed GROUP BY canonical_id HAVING count(DISTINCT doc_id) >= 2"""
+
 POSTINGS_WITH_TF_SQL = CSV_RECORDS_SQL + """
 SELECT word, doc_id, count(*) AS tf FROM occ WHERE doc_id IS NOT NULL GROUP BY word, doc_id"""
 

@@ -43,6 +43,7 @@ REPORTS: dict[str, Report] = {
     "prepare_csv_shards": index.prepare_csv_shards,
     "csv_quarantine": index.csv_quarantine,
     "duplicate_doc_ids": index.duplicate_doc_ids,
+    "padded_id_variants": index.padded_id_variants,
     "postings_with_tf": index.postings_with_tf,
     "document_frequency": index.document_frequency,
     "longest_posting_lists": index.longest_posting_lists,
