@@ -3,18 +3,18 @@
 None of these reports gathers a file or a group of copies into one row or one
 task: file fingerprints are XOR aggregates of per-line hashes, similarity
 candidates come from MinHash bands, and duplicate groups are connected
-components found by iterative label propagation over star-shaped edges.
+components of star-shaped links.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordmill.functions import terms as T
 from wordmill.operators.corpus import line_terms
 from wordmill.operators.csvdocs import documents
-from wordmill.session import materialize
+from wordmill.session import materialize, store
 
 
 def positions_within(df: DataFrame, key: str, order: str | list[str], partitions: int | None = None) -> DataFrame:
@@ -112,33 +112,42 @@ def near_duplicate_files(lines: DataFrame, threshold: float = 0.8, min_terms: in
     return j.select("path_a", "path_b", jac.alias("jaccard")).where(F.col("jaccard") >= threshold)
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of an undirected edge list ``(src, dst)``.
 
-    The component id is the smallest node id.  Each round gives every node the
-    smallest label among itself and its neighbours, then jumps one pointer
-    (label of the label).  Labels are checkpointed to the shared checkpoint
-    folder every round, so lineage stays short and a lost executor only
-    repeats the current round.
+    The component id is the smallest node id.  Every round each node joins the
+    smallest of itself and its neighbours, and the graph shrinks to the nodes
+    that were joined; this goes on until no edge is left.  Even rounds compare
+    the ids themselves, which finishes stars at once; odd rounds compare hashes
+    of them, so that a chain loses a constant share of its nodes whatever the
+    order of its ids.  Each round is stored in the shared checkpoint folder: a
+    lost executor repeats that round only.
     """
-    both = materialize(edges.select(F.col("src").alias("u"), F.col("dst").alias("v"))
-                       .unionByName(edges.select(F.col("dst").alias("u"), F.col("src").alias("v")))
-                       .where(F.col("u") != F.col("v")).distinct())
-    labels = materialize(both.select(F.col("u").alias("node")).distinct().withColumn("label", F.col("node")))
-    for _ in range(max_rounds):
-        via = (both.join(labels.select(F.col("node").alias("v"), F.col("label").alias("nl")), "v")
-               .groupBy("u").agg(F.min("nl").alias("nl")).withColumnRenamed("u", "node"))
-        step = (labels.join(via, "node", "left")
-                .select("node", F.least("label", F.coalesce("nl", "label")).alias("label")))
-        jumped = materialize(
-            step.join(step.select(F.col("node").alias("label"), F.col("label").alias("ll")), "label", "left")
-            .select("node", F.least("label", F.coalesce("ll", "label")).alias("label")))
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "node")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
-            break
-    return labels.select("node", F.col("label").alias("component"))
+    links = edges.select(F.col("src").alias("u"), F.col("dst").alias("v")).where(F.col("u") != F.col("v"))
+    links = store(links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct())
+    joined = []
+    while not joined or not links.isEmpty():
+        ranked = links.groupBy("u").agg(F.min(_ranked("v", len(joined))).alias("near"))
+        own = _ranked("u", len(joined))
+        parent = store(ranked.select(F.col("u").alias("node"), F.least(own, "near")["id"].alias("parent")))
+        joined.append(parent)
+        links = store(links.join(parent.select(F.col("node").alias("u"), F.col("parent").alias("pu")), "u")
+                      .join(parent.select(F.col("node").alias("v"), F.col("parent").alias("pv")), "v")
+                      .where(F.col("pu") != F.col("pv")).select(F.col("pu").alias("u"), F.col("pv").alias("v")).distinct())
+    roots = joined.pop()
+    while joined:
+        later = roots.select(F.col("node").alias("parent"), F.col("parent").alias("root"))
+        roots = (joined.pop().join(later, "parent", "left")
+                 .select("node", F.coalesce("root", "parent").alias("parent")))
+    roots = store(roots)
+    smallest = roots.groupBy("parent").agg(F.min("node").alias("component"))
+    return roots.join(smallest, "parent").select("node", "component")
+
+
+def _ranked(column: str, turn: int) -> Column:
+    """A node with what it is compared by in this round."""
+    rank = F.xxhash64(column, F.lit(turn)) if turn % 2 else F.lit(0).cast("long")
+    return F.struct(rank.alias("rank"), F.col(column).alias("id"))
 
 
 SHINGLE_TERMS = 8

@@ -33,8 +33,9 @@ def build_session(app_name: str = "wordmill", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    When the session has none (a local run or a test), a fresh temporary folder
-    is created and registered as the checkpoint directory.
+    When a local session has none, a fresh temporary folder is created and
+    registered as the checkpoint directory; on a cluster that is an error,
+    because executors and driver don't see each other's folders.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -42,6 +43,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         configured = tempfile.mkdtemp(prefix="wordmill-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
@@ -62,3 +65,14 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def store(df: DataFrame) -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared checkpoint folder and read it from there.
+
+    Like ``materialize``, for results of which later steps read only some
+    columns, or whose true size should decide how they are joined.
+    """
+    path = scratch_path(df.sparkSession, "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
