@@ -21,6 +21,10 @@ _BLOCK = 1 << 18
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 
+#: With ASCII punctuation and control characters as well, words are runs of letters and digits.
+IS_BREAK = np.arange(256) < 128
+IS_BREAK[[*range(48, 58), *range(65, 91), *range(97, 123)]] = False
+
 #: A-Z to a-z; every other byte, those of accented letters included, stays as it is.
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -70,10 +74,10 @@ def text_slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[tuple[p
         first = last
 
 
-def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_bounds(data: np.ndarray, offsets: np.ndarray, breaks: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray]:
     """Where words start and end; no word crosses from one text into the next."""
     solid = np.zeros(len(data) + 2, bool)
-    np.logical_not(IS_SPACE[data], out=solid[1:-1])
+    np.logical_not(breaks[data], out=solid[1:-1])
     starts = solid[1:] & ~solid[:-1]
     ends = ~solid[1:] & solid[:-1]
     inner = offsets[1:-1]
@@ -130,3 +134,12 @@ def shingles(hashes: np.ndarray, first: np.ndarray, width: int) -> tuple[np.ndar
         chosen[first[i]] = True
     n = np.where(full, counts - width + 1, np.minimum(counts, 1))
     return runs[chosen], np.concatenate([[0], np.cumsum(n)])
+
+
+def hash_function(data: np.ndarray):
+    """A function ``(starts, ends)`` that hashes any substrings of ``data``, overlapping ones too."""
+    n = len(data) + 1
+    up, down = (_UP, _DOWN) if n <= _BLOCK else (_powers(_BASE, n), _powers(_BASE_INVERSE, n))
+    sums = np.zeros(n, np.uint64)
+    np.cumsum(_CODES[data] * up[:n - 1], out=sums[1:])
+    return lambda starts, ends: mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
