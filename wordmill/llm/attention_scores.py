@@ -35,7 +35,7 @@ STRIDE = 16
 WIDTH = 8
 CLASSES = 256
 #: Texts that the attention weights are trained on at most; a random choice by id.
-SAMPLE = 400
+SAMPLE = 1500
 #: So many of the most frequent words are counted where the texts are; the counts of the others come by a join.
 COMMON = 1 << 17
 
@@ -171,7 +171,7 @@ def classify(counts: np.ndarray, opening: np.ndarray) -> tuple[np.ndarray, np.nd
     return classes, np.log(smooth / total[classes]).astype(np.float32), np.log(total / total.sum()).astype(np.float32)
 
 
-def train(subwords: np.ndarray, texts: np.ndarray, counts: np.ndarray, opening: np.ndarray, steps: int = 600, size: int = 4096, rate: float = 0.02) -> Model:
+def train(subwords: np.ndarray, texts: np.ndarray, counts: np.ndarray, opening: np.ndarray, steps: int = 800, size: int = 4096, rate: float = 0.02) -> Model:
     """Fit the attention by gradient steps (Adam) on random stretches of the sample."""
     classes, within, bias = classify(counts, opening)
     rng = np.random.default_rng(5)
