@@ -50,4 +50,9 @@ def terms(text: str | Column, stopwords=STOPWORDS, min_length: int = MIN_TERM_LE
 
 def term_count(text: str | Column) -> Column:
     """Number of term occurrences in the text (0 for NULL)."""
-    return F.coalesce(F.size(terms(text)), F.lit(0))
+    return length(terms(text))
+
+
+def length(array: Column) -> Column:
+    """Number of elements, 0 for NULL whatever the session makes of NULL's size."""
+    return F.when(array.isNull(), 0).otherwise(F.size(array))

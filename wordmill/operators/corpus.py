@@ -80,7 +80,7 @@ def _line_rows(lines: DataFrame, *extra) -> DataFrame:
     """
     terms = T.terms("value")
     return (with_collection(visible_lines(lines))
-            .select("collection", "path", *extra, F.coalesce(F.size(terms), F.lit(0)).alias("occ"),
+            .select("collection", "path", *extra, T.length(terms).alias("occ"),
                     F.posexplode_outer(F.array_distinct(terms)).alias("pos", "word")))
 
 
@@ -146,11 +146,11 @@ def stopword_share_by_collection(lines: DataFrame, stopwords=T.STOPWORDS,
     token row is ever materialised.
     """
     toks = T.tokens("value")
-    short = F.size(F.filter(toks, lambda w: F.length(w) < min_length))
-    stop = F.size(F.filter(toks, lambda w: (F.length(w) >= min_length) & w.isin(list(stopwords))))
+    short = T.length(F.filter(toks, lambda w: F.length(w) < min_length))
+    stop = T.length(F.filter(toks, lambda w: (F.length(w) >= min_length) & w.isin(list(stopwords))))
     per_line = with_collection(visible_lines(lines)).select(
         "collection",
-        F.coalesce(F.size(toks), F.lit(0)).alias("tokens"),
+        T.length(toks).alias("tokens"),
         F.coalesce(short, F.lit(0)).alias("short"),
         F.coalesce(stop, F.lit(0)).alias("stopwords"),
     )
@@ -268,12 +268,12 @@ def collection_vocabulary_overlap(lines: DataFrame) -> DataFrame:
     by_collection = term_counts_by_collection(lines)
     by_word = by_collection.groupBy("word").agg(F.array_sort(F.collect_set("collection")).alias("cs"))
     shared = (by_word.select(F.posexplode("cs").alias("i", "a"), "cs")
-              .select("a", F.explode(F.slice("cs", F.col("i") + 2, F.lit(1 << 20))).alias("b"))
+              .select("a", F.explode(F.slice("cs", F.col("i") + 2, F.size("cs"))).alias("b"))
               .groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared")))
     sizes = (by_collection.groupBy("collection").agg(F.count(F.lit(1)).alias("v"))
              .agg(F.array_sort(F.collect_list(F.struct("collection", "v"))).alias("s")))
     pairs = (sizes.select(F.posexplode("s").alias("i", "x"), "s")
-             .select("x", F.explode(F.slice("s", F.col("i") + 2, F.lit(1 << 20))).alias("y"))
+             .select("x", F.explode(F.slice("s", F.col("i") + 2, F.size("s"))).alias("y"))
              .select(F.col("x.collection").alias("a"), F.col("x.v").alias("va"),
                      F.col("y.collection").alias("b"), F.col("y.v").alias("vb")))
     out = pairs.join(shared, ["a", "b"], "left").fillna(0, subset=["shared"])
