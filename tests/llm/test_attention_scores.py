@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from wordmill.llm.attention_scores import CLASSES, STRIDE, document_scores, score_texts, train
+from wordmill.llm.attention_scores import CLASSES, STRIDE, copied_shares, document_scores, mixed, score_texts, train
 
 
 def split(text):
@@ -28,7 +28,7 @@ def scored(spark, sf01):
     return document_scores(spark, sf01).collect()
 
 
-@pytest.mark.xfail(strict=True, reason="on small corpora, spelling unseen words costs more than attention gains")
+@pytest.mark.xfail(strict=True, reason="on small corpora, spelling unseen words costs more than attention and copying gain")
 def test_scores_beat_single_words_on_held_out_texts(scored):
     held = [r for r in scored if r.held_out]
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
@@ -59,6 +59,20 @@ def test_probabilities_add_up_and_ignore_what_follows():
     assert total == pytest.approx(1, abs=1e-3) and len(model.bias) == CLASSES
 
 
+def test_copied_words_count_only_what_came_before():
+    texts = [[5, 7, 5, 5, 0], [7, 0], [0]]
+    share, opening = copied_shares(np.array(sum(texts, []), np.uint64), np.array([0, 5, 7, 8]))
+    assert share.tolist() == [t[:i].count(w) / max(i, 1) for t in texts for i, w in enumerate(t)]
+    assert opening.tolist() == [i == 0 for t in texts for i in range(len(t))]
+
+
+def test_mixed_probabilities_add_up():
+    shares, copied, logs = np.array([0.5, 0.3, 0.2]), np.array([0.0, 1.0, 0.0]), np.log([0.1, 0.1, 0.8])
+    for opening in (False, True):
+        p = np.exp(mixed((0.3, 0.2, 0.5), shares, copied * (not opening), np.full(3, opening), logs))
+        assert p.sum() == pytest.approx(1)
+
+
 def test_odd_rows(spark):
     texts = {1: None, 2: "", 3: " \n", 4: "One one TWO é", 5: "word " * 60_000}
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").selectExpr("*", "1 AS n", "2 AS word")

@@ -7,7 +7,8 @@ the others share classes by frequency.  Within a class, a subword has its share
 the training corpus, which is counted in full.
 
 Whole words that are frequent also have a probability of their own, their share of
-the corpus; the two are mixed in the proportion that suits the sample best when each
+the corpus, and so have words that are copied from earlier in the text, their share of
+it so far.  The three are mixed in the proportions that suit the sample best when each
 of its words is left out of the counts.
 
 A text is scored in windows that overlap by half: every subword is predicted once,
@@ -94,7 +95,7 @@ class Model:
     nearness: np.ndarray  # attention to a subword by its distance
     out: np.ndarray
     bias: np.ndarray
-    own: float = 0.0  # weight of the words' own shares
+    mix: tuple[float, float, float] = (0.0, 0.0, 1.0)  # weights of shares of the corpus, of the text so far, and of subwords
 
     def by_token(self, subwords: np.ndarray, texts: np.ndarray, begin: np.ndarray) -> np.ndarray:
         """Natural logarithm of the probability of each word and end, from its subwords; whole texts, some 50,000 subwords at a time."""
@@ -256,13 +257,33 @@ class Common:
         return np.where(here, self.n[at], 0), here
 
 
-def own_weight(logs: np.ndarray, n: np.ndarray, total: int) -> float:
-    """The weight of the words' own shares that makes the sample likeliest, each word being left out of the counts."""
-    share, weight = np.maximum(n - 1, 0) / max(total - 1, 1), 0.5
+def copied_shares(tokens: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each word, its share of those before it in its text, and whether it is the text's first."""
+    text = np.repeat(np.arange(len(first) - 1), np.diff(first))
+    place = np.arange(len(tokens)) - first[text]
+    order = np.lexsort((tokens, text))
+    new = np.ones(len(tokens), bool)
+    new[1:] = (tokens[order][1:] != tokens[order][:-1]) | (text[order][1:] != text[order][:-1])
+    begin = np.flatnonzero(new)
+    before = np.empty(len(tokens))
+    before[order] = np.arange(len(tokens)) - np.repeat(begin, np.diff(np.append(begin, len(tokens))))
+    return before / np.maximum(place, 1), place == 0
+
+
+def mixing_weights(shares: np.ndarray, copied: np.ndarray, logs: np.ndarray) -> tuple[float, float, float]:
+    """The weights of the three probabilities that make the given words likeliest."""
+    parts, weights = np.stack([shares, copied, np.exp(np.maximum(logs, -600))]), np.full(3, 1 / 3)
     for _ in range(30 if len(logs) else 0):
-        mine = weight * share
-        weight = float(np.clip(np.mean(mine / (mine + (1 - weight) * np.exp(np.maximum(logs, -600)))), 1e-3, 0.999))
-    return weight
+        mine = weights[:, None] * parts
+        weights = np.maximum((mine / mine.sum(0)).mean(1), 1e-3)
+        weights /= weights.sum()
+    return tuple(weights.tolist())
+
+
+def mixed(mix: tuple[float, float, float], shares: np.ndarray, copied: np.ndarray, opening: np.ndarray, logs: np.ndarray) -> np.ndarray:
+    """Natural logarithm of each word's probability; at a text's first word there is nothing to copy."""
+    words = np.log(np.maximum(mix[0] * shares + mix[1] * copied, 1e-300))
+    return np.logaddexp(words, np.log(mix[2]) + logs) - np.where(opening, np.log1p(-mix[1]), 0)
 
 
 def _score(ranks: dict[bytes, int], model: Model, known: Common, unit: float):
@@ -273,11 +294,11 @@ def _score(ranks: dict[bytes, int], model: Model, known: Common, unit: float):
                 ids, texts, tokens, begin = subwords.stream(data, offsets)
                 logs = model.by_token(ids, texts, begin)
                 n, common = known.counts(tokens)
-                mixed = np.logaddexp(np.log(np.maximum(model.own * n / known.total, 1e-300)), np.log1p(-model.own) + logs) / np.log(10)
                 first = np.searchsorted(begin, texts)
+                score = mixed(model.mix, n / known.total, *copied_shares(tokens, first), logs) / np.log(10)
                 sums = lambda x: np.diff(np.concatenate([[0], np.cumsum(x)])[first])
                 rare = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(~common)])[first].astype(np.int32)), pa.array(tokens[~common].view(np.int64)))
-                yield pa.record_batch([rows.column("doc_id"), pa.array(np.diff(first)), pa.array(sums(n > 0)), pa.array(sums(np.log10(n + 1) - unit)), pa.array(sums(mixed)), rare],
+                yield pa.record_batch([rows.column("doc_id"), pa.array(np.diff(first)), pa.array(sums(n > 0)), pa.array(sums(np.log10(n + 1) - unit)), pa.array(sums(score)), rare],
                                       ["doc_id", "n_tokens", "n_known", "base_score", "score", "rare"])
     return score
 
@@ -315,7 +336,11 @@ def score_texts(docs: DataFrame, training: DataFrame, vocabulary: str) -> DataFr
     stream, tokens = (np.concatenate([p[i] for p in parts]) if parts else np.zeros(0, np.int64) for i in (0, 2))
     begins = np.concatenate([*[p[1][:-1] + s for p, s in zip(parts, starts)], starts[-1:]]).astype(np.int64)
     model = train(stream, begins, counts, subwords.opening)
-    model.own = own_weight(model.by_token(stream, begins, np.concatenate([p[3] + s for p, s in zip(parts, starts)])), known.counts(tokens)[0], n_train) if parts else 0.0
+    if parts:
+        logs = model.by_token(stream, begins, np.concatenate([p[3] + s for p, s in zip(parts, starts)]))
+        copied, opening = (np.concatenate(x) for x in zip(*[copied_shares(p[2], np.searchsorted(p[3], p[1])) for p in parts]))
+        shares = np.maximum(known.counts(tokens)[0] - 1, 0) / max(n_train - 1, 1)
+        model.mix = mixing_weights(shares[~opening], copied[~opening], logs[~opening])
 
     unit = float(np.log10(n_train + distinct + 1))
     scored = store(docs.select(F.col("doc_id").cast("long"), "text")
