@@ -190,32 +190,32 @@ def file_line_stats(lines: DataFrame) -> DataFrame:
 def collection_summary(lines: DataFrame, objects: DataFrame) -> DataFrame:
     """Files (listed, hidden, empty), lines, blank lines, terms and distinct terms per collection.
 
-    The lines are read and tokenized once: a grouping-sets aggregation yields
-    one row per (collection, file) and per (collection, term); the file rows are
-    matched against the listing in the same chain, and one final aggregation
-    per collection gives every figure.
+    The lines are read and tokenized once, and the listed files are added as rows
+    of their own: a grouping-sets aggregation yields one row per (collection,
+    file) and per (collection, term), and one final aggregation per collection
+    gives every figure, without a join.
     """
-    rows = _line_rows(lines, (F.col("value").isNull() | F.col("value").rlike(BLANK_PATTERN)).alias("blank"))
+    listing = (objects.where(F.col("object_key").rlike("^input/[^/]+/[^/]+$"))
+               .select(collection_of("object_key").alias("collection"), F.col("object_key").alias("path"),
+                       F.lit(1).alias("listed")))
+    rows = (_line_rows(lines, (F.col("value").isNull() | F.col("value").rlike(BLANK_PATTERN)).alias("blank"))
+            .withColumn("listed", F.lit(0)).unionByName(listing, allowMissingColumns=True))
+    is_line = (F.col("listed") == 0) & _once_per_line()
     g = rows.groupingSets([["collection", "word"], ["collection", "path"]], "collection", "word", "path").agg(
         F.grouping_id().alias("gid"),
-        F.count(F.when(_once_per_line(), F.lit(1))).alias("lines"),
-        F.count(F.when(_once_per_line() & F.col("blank"), F.lit(1))).alias("blank_lines"),
-        F.sum(F.when(_once_per_line(), F.col("occ"))).alias("terms"))
-    loaded = g.where(((F.col("gid") == 1) & F.col("word").isNotNull()) | (F.col("gid") == 2))
-    listed = (objects.where(F.col("object_key").rlike("^input/[^/]+/[^/]+$"))
-              .select(F.col("object_key").alias("l_path"), collection_of("object_key").alias("l_collection"),
-                      is_hidden("object_key").alias("hidden")))
-    both = loaded.join(listed, (F.col("gid") == 2) & (F.col("path") == F.col("l_path")), "full")
-    coll = F.coalesce(F.col("collection"), F.col("l_collection"))
-    is_listed = F.col("l_path").isNotNull()
-    out = both.groupBy(coll.alias("collection")).agg(
-        F.count(F.when(is_listed, F.lit(1))).alias("listed_files"),
-        F.count(F.when(is_listed & F.col("hidden"), F.lit(1))).alias("hidden_files"),
-        F.count(F.when(is_listed & ~F.col("hidden") & F.col("gid").isNull(), F.lit(1))).alias("empty_files"),
-        F.sum(F.when(F.col("gid") == 2, F.col("lines"))).alias("lines"),
-        F.sum(F.when(F.col("gid") == 2, F.col("blank_lines"))).alias("blank_lines"),
-        F.sum(F.when(F.col("gid") == 2, F.col("terms"))).alias("terms"),
-        F.count(F.when(F.col("gid") == 1, F.lit(1))).alias("distinct_terms"))
+        F.sum("listed").alias("times_listed"),
+        F.count(F.when(is_line, F.lit(1))).alias("lines"),
+        F.count(F.when(is_line & F.col("blank"), F.lit(1))).alias("blank_lines"),
+        F.sum(F.when(is_line, F.col("occ"))).alias("terms"))
+    per_file, hidden = F.col("gid") == 2, is_hidden("path")
+    out = g.groupBy("collection").agg(
+        F.sum(F.when(per_file, F.col("times_listed"))).alias("listed_files"),
+        F.sum(F.when(per_file & hidden, F.col("times_listed"))).alias("hidden_files"),
+        F.sum(F.when(per_file & ~hidden & (F.col("lines") == 0), F.col("times_listed"))).alias("empty_files"),
+        F.sum(F.when(per_file, F.col("lines"))).alias("lines"),
+        F.sum(F.when(per_file, F.col("blank_lines"))).alias("blank_lines"),
+        F.sum(F.when(per_file, F.col("terms"))).alias("terms"),
+        F.count(F.when((F.col("gid") == 1) & F.col("word").isNotNull(), F.lit(1))).alias("distinct_terms"))
     cols = ("listed_files", "hidden_files", "empty_files", "lines", "blank_lines", "terms", "distinct_terms")
     return out.select("collection", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in cols])
 

@@ -99,11 +99,11 @@ def duration_model(runs: DataFrame) -> DataFrame:
     count per job and instance type: a linear regression on logarithms, with
     a job-and-tier indicator for what the byte count misses (tiers can hold
     equal bytes yet differ in work).  Runs whose step_id ends in 0, 1 or 2 are
-    held out.
+    held out.  A run on an unknown cluster counts as one core of type "unknown".
     """
     def prepare(df: DataFrame) -> DataFrame:
         return (df.withColumn("log_bytes", F.log1p(F.col("input_bytes").cast("double")))
-                .withColumn("log_cores", F.log(F.col("core_count").cast("double")))
+                .withColumn("log_cores", F.log(F.coalesce("core_count", F.lit(1)).cast("double")))
                 .withColumn("core_type", F.coalesce("core_type", F.lit("unknown")))
                 .withColumn("job_tier", F.concat_ws("_", "job", F.col("tier").cast("string"))))
     held = F.substring("step_id", -1, 1).isin("0", "1", "2")

@@ -100,16 +100,37 @@ def interval_overlap_sum(spans: DataFrame, pieces: DataFrame, key: str,
 def max_before(df: DataFrame, order: str, value: str, out: str, chunk_seconds: int = DAY) -> DataFrame:
     """Add the greatest ``value`` among rows whose ``order`` time is strictly earlier.
 
-    Rows are cut into time chunks of ``order``: a range window inside each chunk
-    covers earlier rows of the same chunk, and a running maximum over the
-    per-chunk maxima (one row per chunk) covers all earlier chunks.
+    Rows are first reduced to one per time, which is then cut into chunks: a
+    window inside each chunk covers earlier times of the same chunk, and a running
+    maximum over the per-chunk maxima (one row per chunk) covers all earlier chunks.
+    Rows without an ``order`` time get NULL.
     """
-    d = df.withColumn("_c", bucket_index(order, chunk_seconds)).withColumn("_o", micros(order))
-    inside = Window.partitionBy("_c").orderBy("_o").rangeBetween(Window.unboundedPreceding, -1)
-    d = d.withColumn("_in", F.max(value).over(inside))
-    chunks = d.groupBy("_c").agg(F.max(value).alias("_cm"))
+    d = df.withColumn("_o", micros(order))
+    times = (d.where(F.col("_o").isNotNull()).groupBy("_o").agg(F.max(value).alias("_v"))
+             .withColumn("_c", bucket_index(F.timestamp_micros("_o"), chunk_seconds)))
+    inside = Window.partitionBy("_c").orderBy("_o").rowsBetween(Window.unboundedPreceding, -1)
     earlier = Window.orderBy("_c").rowsBetween(Window.unboundedPreceding, -1)
-    chunks = chunks.select("_c", F.max("_cm").over(earlier).alias("_before"))
-    return (d.join(chunks, "_c", "left")
-            .withColumn(out, F.greatest("_in", "_before"))
-            .drop("_c", "_o", "_in", "_before"))
+    chunks = times.groupBy("_c").agg(F.max("_v").alias("_cm")).select("_c", F.max("_cm").over(earlier).alias("_before"))
+    seen = (times.withColumn("_in", F.max("_v").over(inside)).join(chunks, "_c")
+            .select("_o", F.greatest("_in", "_before").alias(out)))
+    return d.join(seen, "_o", "left").drop("_o")
+
+
+def lower_median(df: DataFrame, column: str) -> Column:
+    """The lower median of a timestamp column; NULL if it holds no time.
+
+    Times are counted per hour, then per second of the middle hour, then per
+    microsecond of the middle second, so no task holds all distinct times.
+    """
+    left = df.where(F.col(column).isNotNull()).select(micros(column).alias("us"))
+    rank = (left.count() + 1) // 2
+    for width in (HOUR * MICROS, MICROS, 1):
+        slot = F.col("us") - F.pmod("us", F.lit(width))
+        middle = (left.groupBy(slot.alias("slot")).agg(F.count(F.lit(1)).alias("n"))
+                  .withColumn("upto", F.sum("n").over(Window.orderBy("slot")))
+                  .where(F.col("upto") >= rank).orderBy("slot").first())
+        if middle is None:
+            return F.lit(None).cast("timestamp")
+        rank -= middle.upto - middle.n
+        left = left.where(slot == middle.slot)
+    return F.timestamp_micros(F.lit(middle.slot))

@@ -11,24 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordmill.operators import incremental as I
+from wordmill.operators.series import lower_median
 from wordmill.plans.index import csv_records, shard_tiers
-from wordmill.session import scratch_path
+from wordmill.session import materialize, scratch_path
 from wordmill.sources.table_store import VersionedTable
 from wordmill.sources.tables import CORPUS_LINES, STEP_STATUS, read_table
 
 
-def _median(df: DataFrame, col: str):
-    """Lower median of a timestamp column, as a scalar subquery."""
-    us = df.select(F.unix_micros(col).alias("_us"))
-    return F.timestamp_micros(
-        us.select(F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY _us)").cast("bigint")).scalar())
-
-
 def incremental_term_counts(spark: SparkSession, tables_dir: str, cutoff=None) -> DataFrame:
     """Stored term counts of files arrived before ``cutoff`` plus the files arrived since."""
     lines = read_table(spark, tables_dir, CORPUS_LINES, "path", "line_no", "value", "arrived_at")
     if cutoff is None:
-        cutoff = _median(lines.select("path", "arrived_at").distinct(), "arrived_at")
+        cutoff = lower_median(materialize(lines.select("path", "arrived_at").distinct()), "arrived_at")
     store = VersionedTable(spark, scratch_path(spark, "term-counts"))
     I.merge_term_counts(store, lines.where(F.col("arrived_at") < cutoff))
     delta = lines.where(F.col("arrived_at") >= cutoff)
@@ -58,7 +52,7 @@ def upsert_step_states(spark: SparkSession, tables_dir: str, cutoff=None) -> Dat
     """Stored current step rows from observations before ``cutoff``, merged with the rest."""
     obs = read_table(spark, tables_dir, STEP_STATUS, "step_id", *STEP_COLUMNS, "polled_at")
     if cutoff is None:
-        cutoff = _median(obs, "polled_at")
+        cutoff = lower_median(obs, "polled_at")
     store = VersionedTable(spark, scratch_path(spark, "steps"))
     I.merge_latest(store, obs.where(F.col("polled_at") < cutoff), "step_id", "polled_at", STEP_COLUMNS, "initial")
     batch = obs.where(F.col("polled_at") >= cutoff)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wordmill.operators import gauges as G
 from wordmill.operators import steps as S
+from wordmill.operators.series import lower_median
 from wordmill.operators.tiers import tier_sizes as plan_tier_sizes
 from wordmill.session import scratch_path
 from wordmill.sources.table_store import VersionedTable
@@ -111,9 +112,7 @@ def dedupe_gauge_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
     clean-up of all samples at once.
     """
     gauges = _gauges(spark, tables_dir)
-    us = gauges.select(F.unix_micros("received_at").alias("_us"))
-    cutoff = F.timestamp_micros(
-        us.select(F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY _us)").cast("bigint")).scalar())
+    cutoff = lower_median(gauges, "received_at")
     store = VersionedTable(spark, scratch_path(spark, "gauge-samples"))
     store.commit(G.dedupe_gauge_samples(gauges.where(F.col("received_at") < cutoff)))
     later = gauges.where(F.col("received_at") >= cutoff)
