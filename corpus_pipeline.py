@@ -2,7 +2,8 @@
 
 Each stage is a function of ``(spark, docs, sf_dir)`` that works on all documents
 its predecessor kept and returns those it keeps, with the columns of ``documents``;
-the last one returns the training batches.  ``run`` stores each stage's result as
+the last one returns the training batches.  Rows may repeat, and rows with different
+texts may share an id: each is judged by its own text.  ``run`` stores each stage's result as
 Parquet in the cluster's shared checkpoint folder, so a lost executor, or a later
 stage that fails, doesn't repeat earlier ones.
 """
@@ -19,26 +20,41 @@ from wordmill.session import store
 ONE_LANGUAGE = 0.5
 
 
+def _rows(docs: DataFrame) -> DataFrame:
+    """``docs`` and ``row``, which only rows with the same id and text share."""
+    return docs.withColumn("row", F.xxhash64("doc_id", "text"))
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    return _rows(docs).select(F.col("row").alias("doc_id"), "text")
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without a letter and those that are in no language for the most part."""
-    found = word_languages.identify_languages(docs, word_languages.fit(docs))
-    rejected = found.where((F.col("lang_pred") == "und") | (F.col("score") < ONE_LANGUAGE)).select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    found = word_languages.identify_languages(_texts(docs), word_languages.fit(docs))
+    rejected = found.where((F.col("lang_pred") == "und") | (F.col("score") < ONE_LANGUAGE)).select(F.col("doc_id").alias("row"))
+    return _rows(docs).join(rejected, "row", "left_anti").select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that are near-duplicates, keep the one with the smallest id."""
-    copies = ngram_jaccard.near_duplicates(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Of texts that are near-duplicates, keep the one with the smallest id; of repeated rows, keep one."""
+    rows = _rows(docs)
+    groups = ngram_jaccard.near_duplicates(_texts(docs)).groupBy(F.col("doc_id").alias("row")).agg(F.min("component_id").alias("component"), F.count("*").alias("n"))
+    members = store(groups.join(rows.select("row", "doc_id").distinct(), "row"))
+    first = members.groupBy("component").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "row")).alias("first")).select("first.row")
+    copies = store(members.join(first, "row", "left_anti").select("row"))
+    repeated = store(members.where("n > 1").join(copies, "row", "left_anti").select("row"))
+    single = rows.join(copies.union(repeated), "row", "left_anti")
+    return single.union(rows.join(repeated, "row", "left_semi").dropDuplicates(["row"])).select(docs.columns)
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut strings that occur more than once out of the texts; drop texts of which nothing is left."""
-    cut = repeated_spans.remove_repeats(docs).where("n_removed > 0")
+    cut = repeated_spans.remove_repeats(_texts(docs)).where("n_removed > 0")
     # A cut may fall within a character; what is left of it is dropped.
     text = F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "\ufffd", "")
-    changed = store(cut.select("doc_id", text.alias("rest")))
-    joined = docs.join(changed.withColumn("changed", F.lit(True)), "doc_id", "left").where("changed IS NULL OR trim(rest) != ''")
+    changed = store(cut.select(F.col("doc_id").alias("row"), text.alias("rest")))
+    joined = _rows(docs).join(changed.withColumn("changed", F.lit(True)), "row", "left").where("changed IS NULL OR trim(rest) != ''")
     whole = F.col("changed").isNull()
     columns = {"text": F.when(whole, F.col("text")).otherwise(F.col("rest"))}
     if "n_chars" in docs.columns:
@@ -48,8 +64,8 @@ def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that hold items of the benchmark."""
-    leaks = template_leaks.find_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    leaks = template_leaks.find_leaks(_texts(docs), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return _rows(docs).join(leaks.select(F.col("doc_id").alias("row")).distinct(), "row", "left_anti").select(docs.columns)
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

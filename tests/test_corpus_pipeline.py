@@ -1,0 +1,21 @@
+import random
+
+from corpus_pipeline import cut_repeated_strings, keep_one_of_each_group
+
+
+def made_up(seed, n=120):
+    """Words made up for the test, the same for the same seed."""
+    rng = random.Random(seed)
+    return " ".join("".join(rng.choices("abcdefghijklmnop", k=7)) for _ in range(n))
+
+
+def test_repeated_rows_are_kept_once(spark):
+    passage = made_up(9, 40)
+    rows = [(1, made_up(1)), (1, made_up(1)), (2, made_up(2)), (3, made_up(2)), (3, made_up(2)), (4, made_up(4)), (4, made_up(5)),
+            (5, made_up(6) + " changed"), (5, made_up(6)), (6, made_up(7) + " " + passage), (6, made_up(7) + " " + passage), (7, made_up(8) + " " + passage), (8, None), (8, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = keep_one_of_each_group(spark, docs, "")
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 2, 4, 4, 5, 6, 7, 8]
+    left = [(r.doc_id, (r.text or "").strip()) for r in cut_repeated_strings(spark, kept, "").collect()]
+    assert sorted(i for i, _ in left) == [1, 2, 4, 4, 5, 6, 7, 8]
+    assert {(1, made_up(1)), (2, made_up(2)), (4, made_up(4)), (4, made_up(5)), (6, made_up(7)), (7, made_up(8))} <= set(left)
