@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from wordmill.llm import attention_scores
 from wordmill.llm.attention_scores import CLASSES, STRIDE, copied_shares, document_scores, mixed, score_texts, train
 
 
@@ -73,6 +74,15 @@ def test_mixed_probabilities_add_up():
         assert p.sum() == pytest.approx(1)
 
 
+def test_texts_outside_the_first_fit_are_learned_from(spark, monkeypatch):
+    monkeypatch.setattr(attention_scores, "SAMPLE", 0)
+    order = "red green blue white black brown pink gold ".split()
+    training = spark.createDataFrame([(i, " ".join(order * 20)) for i in range(40)], "doc_id long, text string")
+    docs = spark.createDataFrame([(1, " ".join(order * 5)), (2, " ".join(order[::-1] * 5))], "doc_id long, text string")
+    scores = {r.doc_id: r.score for r in score_texts(docs, training, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")).collect()}
+    assert scores[1] > scores[2] + 10
+
+
 def test_odd_rows(spark):
     texts = {1: None, 2: "", 3: " \n", 4: "One one TWO é", 5: "word " * 60_000}
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").selectExpr("*", "1 AS n", "2 AS word")

@@ -4,12 +4,16 @@ Texts are lower-cased words, each cut into the subwords of a public vocabulary.
 The model looks at the subwords before a place, weighs them by attention, and
 predicts the class of the next one; the frequent subwords are classes of their own,
 the others share classes by frequency.  Within a class, a subword has its share of
-the training corpus, which is counted in full.
+the training corpus, and so has each class after another.
+
+All training texts are learned from.  A first fit to a few of them is where every
+task starts; each then learns from the texts it holds, and the mean of what they
+learned, by the number of subwords, is the model.
 
 Whole words that are frequent also have a probability of their own, their share of
 the corpus, and so have words that are copied from earlier in the text, their share of
-it so far.  The three are mixed in the proportions that suit the sample best when each
-of its words is left out of the counts.
+it so far.  The three are mixed in the proportions that suit the training texts best
+when each word is left out of the counts and predicted before it is learned from.
 
 A text is scored in windows that overlap by half: every subword is predicted once,
 with at least ``STRIDE`` subwords (or all there are) before it.
@@ -20,7 +24,7 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -35,8 +39,12 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 STRIDE = 16
 WIDTH = 8
 CLASSES = 256
-#: Texts that the attention weights are trained on at most; a random choice by id.
+#: Texts of the first fit at most, a random choice by id.
 SAMPLE = 1500
+#: Subwords that are learned from at once.
+STRETCH = 4096
+#: Pseudo-counts by which a class that is rarely seen follows the classes' shares.
+PRIOR = 8
 #: So many of the most frequent words are counted where the texts are; the counts of the others come by a join.
 COMMON = 1 << 17
 
@@ -172,49 +180,90 @@ def classify(counts: np.ndarray, opening: np.ndarray) -> tuple[np.ndarray, np.nd
     return classes, np.log(smooth / total[classes]).astype(np.float32), np.log(total / total.sum()).astype(np.float32)
 
 
-def train(subwords: np.ndarray, texts: np.ndarray, counts: np.ndarray, opening: np.ndarray, steps: int = 800, size: int = 4096, rate: float = 0.02) -> Model:
-    """Fit the attention by gradient steps (Adam) on random stretches of the sample."""
+def given_classes(target: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """The class before each place; an end comes before every text."""
+    given = np.concatenate([target[:1], target[:-1]])
+    given[texts[:-1]] = CLASSES - 1
+    return given
+
+
+def count_pairs(target: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """How often each class follows each."""
+    return np.bincount(given_classes(target, texts) * CLASSES + target, minlength=CLASSES ** 2)
+
+
+def untrained(counts: np.ndarray, opening: np.ndarray, pairs: np.ndarray) -> Model:
+    """A model that knows how often subwords occur and classes follow each other, and attends to nothing yet."""
     classes, within, bias = classify(counts, opening)
     rng = np.random.default_rng(5)
     small = lambda *shape: rng.normal(0, 0.1, shape).astype(np.float32)
+    pairs = pairs.reshape(CLASSES, CLASSES)
     # The fourth table adds what the last subword says by itself.
-    model = Model(classes, within, [small(CLASSES, WIDTH), small(CLASSES, WIDTH), small(CLASSES, WIDTH), np.zeros((CLASSES, CLASSES), np.float32)], np.zeros(2 * STRIDE, np.float32), small(WIDTH, CLASSES), bias)
-    if not len(subwords):
-        return model
-    target = classes[subwords]
-    given = np.concatenate([target[:1], target[:-1]])
-    given[texts[:-1]] = classes[-1]
-    text = np.repeat(np.arange(len(texts) - 1), np.diff(texts))
-    values = [*model.table, model.nearness, model.out, model.bias]
-    mean, square = [np.zeros_like(v) for v in values], [np.zeros_like(v) for v in values]
-    for step in range(1, steps + 1):
-        at = int(rng.integers(max(1, len(target) - size)))
-        goal, own = target[at:at + size], given[at:at + size]
-        held, query, key, value, weights, back = model.attend(own, text[at:at + size])
-        n, seen = len(goal), weights @ value
+    follows = np.log((pairs + PRIOR * np.exp(bias)) / (pairs.sum(1, keepdims=True) + PRIOR)) - bias
+    return Model(classes, within, [small(CLASSES, WIDTH), small(CLASSES, WIDTH), small(CLASSES, WIDTH), follows.astype(np.float32)], np.zeros(2 * STRIDE, np.float32), small(WIDTH, CLASSES), bias)
+
+
+class Learner:
+    """Fits a model's attention by gradient steps (Adam)."""
+
+    def __init__(self, model: Model):
+        self.model, self.steps = model, 0
+        self.values = [*model.table[:3], model.nearness, model.out, model.bias]
+        self.mean, self.square = [np.zeros_like(v) for v in self.values], [np.zeros_like(v) for v in self.values]
+
+    def learn(self, goal: np.ndarray, own: np.ndarray, text: np.ndarray, rate: float) -> np.ndarray:
+        """One step on the classes ``goal`` that come after ``own``; returns their log-probabilities before it."""
+        model, n = self.model, len(goal)
+        held, query, key, value, weights, back = model.attend(own, text)
+        seen = weights @ value
         flat = seen.reshape(-1, WIDTH)[:n]
-        scores = flat @ model.out + model.table[3][own] + model.bias
-        error = np.exp(scores - scores.max(1, keepdims=True))
-        error /= error.sum(1, keepdims=True)
-        error[np.arange(n), goal] -= 1
-        error /= n
+        one = np.ones((max(n, CLASSES), 1), np.float32)
+        scores = flat @ model.out
+        scores += (model.table[3] + model.bias)[own]
+        chosen = scores[np.arange(n), goal]
+        np.exp(scores, out=scores)  # the tables' values are small, so nothing overflows
+        sums = scores @ np.concatenate([model.out.T, one[:CLASSES]], 1)
+        total = sums[:, -1:]
         d_seen = np.zeros((seen.shape[0] * STRIDE, WIDTH), np.float32)
-        d_seen[:n] = error @ model.out.T
+        d_seen[:n] = (sums[:, :-1] / total - model.out.T[goal]) / n
+        inputs = np.concatenate([flat, one[:n]], 1)
         d_seen = d_seen.reshape(seen.shape)
         d_weights = d_seen @ value.transpose(0, 2, 1)
         d_scores = weights * (d_weights - (weights * d_weights).sum(2, keepdims=True))
-        slopes = [np.zeros_like(v) for v in values]
-        window = np.concatenate([held[:-1], held[1:]], 1)
-        np.add.at(slopes[0], held[1:], d_scores @ key)
-        np.add.at(slopes[1], window, d_scores.transpose(0, 2, 1) @ query)
-        np.add.at(slopes[2], window, weights.transpose(0, 2, 1) @ d_seen)
-        np.add.at(slopes[3], own, error)
-        np.add.at(slopes[4], np.maximum(back, 0), np.where(back >= 0, d_scores.sum(0), 0))
-        slopes[5], slopes[6] = flat.T @ error, error.sum(0)
-        for v, s, m, q in zip(values, slopes, mean, square):
+
+        def by_class(slopes: np.ndarray, classes: np.ndarray) -> np.ndarray:
+            width = slopes.shape[-1]
+            at = classes.reshape(-1, 1) * width + np.arange(width)
+            return np.bincount(at.ravel(), slopes.ravel(), CLASSES * width).reshape(CLASSES, width)
+
+        def by_window(slopes: np.ndarray) -> np.ndarray:
+            both = np.zeros((len(held), STRIDE, WIDTH), np.float32)  # a place is in the windows of two rows
+            both[:-1] += slopes[:, :STRIDE]
+            both[1:] += slopes[:, STRIDE:]
+            return by_class(both, held)
+
+        d_out = ((inputs / total).T @ scores - by_class(inputs, goal).T) / n
+        near = np.bincount(np.maximum(back, 0).ravel(), np.where(back >= 0, d_scores.sum(0), 0).ravel(), 2 * STRIDE)
+        slopes = [by_class(d_scores @ key, held[1:]), by_window(d_scores.transpose(0, 2, 1) @ query), by_window(weights.transpose(0, 2, 1) @ d_seen), near, d_out[:-1], d_out[-1]]
+        self.steps += 1
+        for v, s, m, q in zip(self.values, slopes, self.mean, self.square):
             m += 0.1 * (s - m)
             q += 0.01 * (s * s - q)
-            v -= (rate * (1 - step / (steps + 1)) * (m / (1 - 0.9 ** step)) / (np.sqrt(q / (1 - 0.99 ** step)) + 1e-6)).astype(np.float32)
+            v -= (rate * (m / (1 - 0.9 ** self.steps)) / (np.sqrt(q / (1 - 0.99 ** self.steps)) + 1e-6)).astype(np.float32)
+        return chosen - np.log(total[:, 0])
+
+
+def train(subwords: np.ndarray, texts: np.ndarray, counts: np.ndarray, opening: np.ndarray, steps: int = 800, size: int = STRETCH, rate: float = 0.02, pairs: np.ndarray | None = None) -> Model:
+    """The first fit, on random stretches of the given texts; ``pairs`` are theirs unless given."""
+    target = classify(counts, opening)[0][subwords]
+    model = untrained(counts, opening, count_pairs(target, texts) if pairs is None else pairs)
+    if not len(subwords):
+        return model
+    rng, learner = np.random.default_rng(5), Learner(model)
+    given, text = given_classes(target, texts), np.repeat(np.arange(len(texts) - 1), np.diff(texts))
+    for step in range(1, steps + 1):
+        at = int(rng.integers(max(1, len(target) - size)))
+        learner.learn(target[at:at + size], given[at:at + size], text[at:at + size], rate * (1 - step / (steps + 1)))
     return model
 
 
@@ -243,6 +292,18 @@ def _count_subwords(ranks: dict[bytes, int]):
     return count
 
 
+def _count_pairs(ranks: dict[bytes, int], classes: np.ndarray):
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        subwords, total = Subwords(ranks), np.zeros(CLASSES ** 2, np.int64)
+        for batch in batches:
+            for _, data, offsets in text_slices(batch):
+                ids, texts, _, _ = subwords.stream(data, offsets)
+                total += count_pairs(classes[ids], texts)
+        some = np.flatnonzero(total)
+        yield pa.record_batch([pa.array(some.astype(np.int32)), pa.array(total[some])], ["pair", "n"])
+    return count
+
+
 @dataclass
 class Common:
     """Counts of the most frequent words, by their hashes in ascending order; that of an end is 0."""
@@ -270,12 +331,18 @@ def copied_shares(tokens: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np
     return before / np.maximum(place, 1), place == 0
 
 
-def mixing_weights(shares: np.ndarray, copied: np.ndarray, logs: np.ndarray) -> tuple[float, float, float]:
-    """The weights of the three probabilities that make the given words likeliest."""
-    parts, weights = np.stack([shares, copied, np.exp(np.maximum(logs, -600))]), np.full(3, 1 / 3)
-    for _ in range(30 if len(logs) else 0):
+def levels(logs: np.ndarray) -> np.ndarray:
+    """Logarithms of probabilities in quarters, from 1 to 255; 0 stands for a probability of 0."""
+    return np.where(np.isneginf(logs), 0, np.clip(np.floor(4 * (logs + 63)), 1, 255)).astype(np.int64)
+
+
+def mixing_weights(cells: np.ndarray, n: np.ndarray) -> tuple[float, float, float]:
+    """The weights of the three probabilities that make all words likeliest; ``n`` words have the levels in ``cells``, a byte each."""
+    level = np.stack([cells >> 16, cells >> 8 & 255, cells & 255])
+    parts, weights = np.where(level > 0, np.exp((level + 0.5) / 4 - 63), 0), np.full(3, 1 / 3)
+    for _ in range(30 if len(n) else 0):
         mine = weights[:, None] * parts
-        weights = np.maximum((mine / mine.sum(0)).mean(1), 1e-3)
+        weights = np.maximum(np.average(mine / mine.sum(0), axis=1, weights=n), 1e-3)
         weights /= weights.sum()
     return tuple(weights.tolist())
 
@@ -286,6 +353,57 @@ def mixed(mix: tuple[float, float, float], shares: np.ndarray, copied: np.ndarra
     return np.logaddexp(words, np.log(mix[2]) + logs) - np.where(opening, np.log1p(-mix[1]), 0)
 
 
+def _list_of(**columns: np.ndarray) -> pa.Array:
+    """One row that lists all the structs."""
+    structs = pa.StructArray.from_arrays([pa.array(c) for c in columns.values()], list(columns))
+    return pa.ListArray.from_arrays(pa.array([0, len(structs)], pa.int32()), structs)
+
+
+def _learn(ranks: dict[bytes, int], model: Model, known: Common, rate: float = 0.002):
+    """Learn from all texts of a task: how many words have which levels, with the share still open for words not in ``known``, and at last the weights times the subwords."""
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["cells", "rare", "subwords", "weights"]
+        mine = replace(model, table=[t.copy() for t in model.table], nearness=model.nearness.copy(), out=model.out.copy(), bias=model.bias.copy())
+        subwords, learner, seen = Subwords(ranks), Learner(mine), 0
+        for batch in batches:
+            for _, data, offsets in text_slices(batch):
+                ids, texts, tokens, begin = subwords.stream(data, offsets)
+                target = mine.classes[ids]
+                given, text = given_classes(target, texts), np.repeat(np.arange(len(texts) - 1), np.diff(texts))
+                logs = [learner.learn(target[at:at + STRETCH], given[at:at + STRETCH], text[at:at + STRETCH], rate * min(1, len(target[at:at + STRETCH]) / STRETCH)) for at in range(0, len(ids), STRETCH)]
+                logs = np.add.reduceat(np.concatenate(logs).astype(float) + mine.within[ids], begin)
+                seen += len(ids)
+                n, common = known.counts(tokens)
+                copied, opening = copied_shares(tokens, np.searchsorted(begin, texts))
+                with np.errstate(divide="ignore"):
+                    share = levels(np.log(np.maximum(n - 1, 0) / max(known.total - 1, 1)))
+                    cells = levels(np.log(copied)) << 8 | levels(np.maximum(logs, -600))
+                cell, n = np.unique((share << 16 | cells)[common & ~opening], return_counts=True)
+                rare = ~common & ~opening
+                yield pa.record_batch([_list_of(cell=cell, n=n), _list_of(word=tokens[rare].view(np.int64), cell=cells[rare]), pa.array([0]), pa.array([[]], pa.list_(pa.float64()))], names)
+        none = np.zeros(0, np.int64)
+        weights = np.concatenate([v.ravel() for v in learner.values]).astype(float) * seen
+        yield pa.record_batch([_list_of(cell=none, n=none), _list_of(word=none, cell=none), pa.array([seen]), pa.array([weights])], names)
+    return learn
+
+
+def learn_from_all(texts: DataFrame, counted: DataFrame, ranks: dict[bytes, int], model: Model, known: Common) -> Model:
+    """``model`` after every text has been learned from, once."""
+    learned = store(texts.select("text").mapInArrow(_learn(ranks, model, known), "cells array<struct<cell: long, n: long>>, rare array<struct<word: long, cell: long>>, subwords long, weights array<double>"))
+    subwords = learned.agg(F.sum("subwords")).first()[0]
+    if not subwords:
+        return model
+    sums = learned.select(F.posexplode("weights").alias("at", "weight")).groupBy("at").agg(F.sum("weight").alias("weight")).toArrow().sort_by("at")["weight"].to_numpy()
+    values = [*model.table[:3], model.nearness, model.out, model.bias]
+    ends = np.cumsum([v.size for v in values])
+    first, second, third, nearness, out, bias = ((sums[e - v.size:e] / subwords).reshape(v.shape).astype(np.float32) for v, e in zip(values, ends))
+    share = F.when(F.col("n") > 1, F.greatest(F.lit(1), F.least(F.lit(255), F.floor(4 * (F.log((F.col("n") - 1) / max(known.total - 1, 1)) + 63))))).otherwise(0).cast("long")
+    rare = (learned.select(F.inline("rare")).join(counted.select("word", "n"), "word")
+            .select((F.shiftleft(share, 16) + F.col("cell")).alias("cell"), F.lit(1).cast("long").alias("n")))
+    cells = learned.select(F.inline("cells")).unionByName(rare).groupBy("cell").agg(F.sum("n").alias("n")).toArrow()  # levels, however many words
+    return replace(model, table=[first, second, third, model.table[3]], nearness=nearness, out=out, bias=bias, mix=mixing_weights(cells["cell"].to_numpy(), cells["n"].to_numpy()))
+
+
 def _score(ranks: dict[bytes, int], model: Model, known: Common, unit: float):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         subwords = Subwords(ranks)
@@ -333,14 +451,12 @@ def score_texts(docs: DataFrame, training: DataFrame, vocabulary: str) -> DataFr
     subwords = Subwords(ranks)
     parts = [subwords.stream(d, o) for b in sample.to_batches() for _, d, o in text_slices(b)]
     starts = np.cumsum([0, *[len(p[0]) for p in parts]])
-    stream, tokens = (np.concatenate([p[i] for p in parts]) if parts else np.zeros(0, np.int64) for i in (0, 2))
+    stream = np.concatenate([p[0] for p in parts]) if parts else np.zeros(0, np.int64)
     begins = np.concatenate([*[p[1][:-1] + s for p, s in zip(parts, starts)], starts[-1:]]).astype(np.int64)
-    model = train(stream, begins, counts, subwords.opening)
-    if parts:
-        logs = model.by_token(stream, begins, np.concatenate([p[3] + s for p, s in zip(parts, starts)]))
-        copied, opening = (np.concatenate(x) for x in zip(*[copied_shares(p[2], np.searchsorted(p[3], p[1])) for p in parts]))
-        shares = np.maximum(known.counts(tokens)[0] - 1, 0) / max(n_train - 1, 1)
-        model.mix = mixing_weights(shares[~opening], copied[~opening], logs[~opening])
+    follow = texts.select("text").mapInArrow(_count_pairs(ranks, classify(counts, subwords.opening)[0]), "pair int, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    pairs = np.zeros(CLASSES ** 2)
+    pairs[follow["pair"].to_numpy()] = follow["n"].to_numpy()
+    model = learn_from_all(texts, counted, ranks, train(stream, begins, counts, subwords.opening, pairs=pairs), known)
 
     unit = float(np.log10(n_train + distinct + 1))
     scored = store(docs.select(F.col("doc_id").cast("long"), "text")
