@@ -83,6 +83,16 @@ def test_texts_outside_the_first_fit_are_learned_from(spark, monkeypatch):
     assert scores[1] > scores[2] + 10
 
 
+def test_counts_of_rare_words_matter_as_those_of_common_ones(spark, monkeypatch):
+    words = [f"word{i}" for i in range(60)]
+    docs = spark.createDataFrame([(i, " ".join(words[i:i + 9] * 2 + [f"new{i}"])) for i in range(50)], "doc_id long, text string")
+    vocabulary, scores = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"), []
+    for common in (1 << 17, 3):
+        monkeypatch.setattr(attention_scores, "COMMON", common)
+        scores.append([r.score for r in score_texts(docs, docs.where("doc_id % 5 > 0"), vocabulary).orderBy("doc_id").collect()])
+    assert scores[0] == pytest.approx(scores[1])
+
+
 def test_odd_rows(spark):
     texts = {1: None, 2: "", 3: " \n", 4: "One one TWO é", 5: "word " * 60_000}
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").selectExpr("*", "1 AS n", "2 AS word")

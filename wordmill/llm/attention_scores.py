@@ -413,9 +413,13 @@ def _score(ranks: dict[bytes, int], model: Model, known: Common, unit: float):
                 logs = model.by_token(ids, texts, begin)
                 n, common = known.counts(tokens)
                 first = np.searchsorted(begin, texts)
-                score = mixed(model.mix, n / known.total, *copied_shares(tokens, first), logs) / np.log(10)
+                copied, opening = copied_shares(tokens, first)
+                score = mixed(model.mix, n / known.total, copied, opening, logs) / np.log(10)
                 sums = lambda x: np.diff(np.concatenate([[0], np.cumsum(x)])[first])
-                rare = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(~common)])[first].astype(np.int32)), pa.array(tokens[~common].view(np.int64)))
+                # What other words have without their share of the corpus; the share comes with their count.
+                rest = mixed(model.mix, np.zeros((~common).sum()), copied[~common], np.zeros((~common).sum(), bool), logs[~common])
+                rare = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(~common)])[first].astype(np.int32)),
+                                                pa.StructArray.from_arrays([pa.array(tokens[~common].view(np.int64)), pa.array(rest)], ["word", "rest"]))
                 yield pa.record_batch([rows.column("doc_id"), pa.array(np.diff(first)), pa.array(sums(n > 0)), pa.array(sums(np.log10(n + 1) - unit)), pa.array(sums(score)), rare],
                                       ["doc_id", "n_tokens", "n_known", "base_score", "score", "rare"])
     return score
@@ -460,12 +464,15 @@ def score_texts(docs: DataFrame, training: DataFrame, vocabulary: str) -> DataFr
 
     unit = float(np.log10(n_train + distinct + 1))
     scored = store(docs.select(F.col("doc_id").cast("long"), "text")
-                   .mapInArrow(_score(ranks, model, known, unit), "doc_id long, n_tokens long, n_known long, base_score double, score double, rare array<long>"))
-    rare = (scored.select("doc_id", F.explode("rare").alias("word")).join(counted.select("word", "n"), "word")
-            .groupBy("doc_id").agg(F.count("*").alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("gain")))
+                   .mapInArrow(_score(ranks, model, known, unit), "doc_id long, n_tokens long, n_known long, base_score double, score double, rare array<struct<word: long, rest: double>>"))
+    share = F.log(F.col("n") * (model.mix[0] / known.total))
+    whole = F.greatest(share, "rest") + F.log1p(F.exp(-F.abs(share - F.col("rest"))))
+    rare = (scored.select("doc_id", F.inline("rare")).join(counted.select("word", "n"), "word")
+            .groupBy("doc_id").agg(F.count("*").alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("gain"), F.sum((whole - F.col("rest")) / float(np.log(10))).alias("shared")))
     return (scored.drop("rare").join(rare, "doc_id", "left")
             .select("doc_id", "n_tokens", (F.col("n_known") + F.coalesce("more", F.lit(0))).alias("n_known"), F.lit(n_train).cast("long").alias("train_tokens"),
-                    (F.col("base_score") + F.coalesce("gain", F.lit(0.0))).alias("base_score"), "score"))
+                    (F.col("base_score") + F.coalesce("gain", F.lit(0.0))).alias("base_score"),
+                    (F.col("score") + F.coalesce("shared", F.lit(0.0))).alias("score")))
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
