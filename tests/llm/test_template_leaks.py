@@ -20,6 +20,17 @@ def test_copies_and_new_parameters(spark):
     assert got[0, 7] and got[9, 7] and not got[2, 7]
 
 
+def test_numbers_may_coincide_and_short_or_dense_items_are_found_whole(spark):
+    fruit = "Every day the farmer puts 3 apples and 5 pears into the basket that stands near the door."
+    twice = "Every night the baker mixes 12 eggs with milk and then adds 12 spoons of sugar to the bowl."
+    dense = "Sum 4 8 15 16 23 42 7 9 11 13 now"
+    mixed = "Take 3 and 4 then 5 or 6 but 7 not 8 yet 9"
+    items = [(1, fruit), (1, "Fruit?"), (2, twice), (3, "What is 7 plus 12?"), (4, dense), (5, mixed), (6, "Where do the old grey whales sleep?")]
+    texts = [FILLER + fruit.replace("3", "4").replace("5", "4"), FILLER + twice.replace("12 eggs", "13 eggs"), FILLER + "What is 7 plus 12? " + FILLER, FILLER + dense,
+             FILLER + mixed.replace("3", "30"), FILLER + "Where do the old grey whales sleep?", FILLER + "What is 7 plus 13?", FILLER + dense.replace("42", "43"), "4 8 15 16 23 42 7 9 11 " * 500]
+    assert found(spark, texts, items) == {(0, 1): False, (1, 2): False, (2, 3): True, (3, 4): True, (4, 5): False, (5, 6): True}
+
+
 def test_empty_tables(spark):
     assert found(spark, []) == {} and found(spark, [ITEM], []) == {}
 

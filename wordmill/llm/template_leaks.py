@@ -2,9 +2,13 @@
 
 Texts and benchmark items are turned into templates: numbers, units and names
 become typed placeholders.  Windows of ``WIDTH`` template words are joined by
-hash.  Where a text follows an item window by window, the values in its slots must
-map to the item's one to one: *Ann has 3 apples, Ann eats 1* is the question about
-Bob with 5 and 2, but not one in which Ann is Bob first and then Carl.
+hash.  Where a text follows an item window by window, its names must map to the
+item's one to one, and numbers and units are free: *Ann has 3 apples, Ann eats 1* is
+the question about Bob with 5 and 5, but not one in which Ann is Bob first and then
+Carl.
+
+Items that are short or full of numbers have no telling window.  They must be there
+as a whole, and with their own values if they have few plain words.
 """
 
 from __future__ import annotations
@@ -17,12 +21,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordmill.llm.textarrays import IS_BREAK, LOWER, hash_spans, shingles, text_slices, word_bounds
+from wordmill.session import store
 
 WIDTH = 8
 #: So many successive windows must follow an item, or all of a shorter one: 13 words.
 WINDOWS = 6
-#: Windows with more slots than this say too little.
+#: Windows with more slots than this say too little, unless the whole item is there.
 SLOTS = 3
+#: With fewer plain words in any window, a whole item must have its own values.
+PLAIN = 2
 #: Bits of the filter that windows pass before the join, a power of two: 2 MB, however large the benchmark.
 FILTER_BITS = 24
 
@@ -58,32 +65,60 @@ def template(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     opening[first[:-1][np.diff(first) > 0]] = True
     name = capital & ~shouted & ~opening
     words = np.select([digit, unit, name], [_NUMBER, _UNIT, _NAME], values)
-    return words, np.where(digit | unit | name, values, np.uint64(0)), first
-
-
-def _windows(key: str, passing: np.ndarray | None):
-    """Every telling window of each text, or those that the filter lets pass."""
+    # The last bit tells names from other slots.
+    marked = np.where(name, values | np.uint64(1), np.maximum(values & ~np.uint64(1), np.uint64(2)))
+    return words, np.where(digit | unit | name, marked, np.uint64(0)), first
+
+
+def _runs(words: np.ndarray, slots: np.ndarray, first: np.ndarray, width: int, own: bool) -> tuple[np.ndarray, ...]:
+    """Hash of every run of ``width`` words, with their own values or as templates; its text, its place there and among all words."""
+    runs, begin = shingles(np.where(slots != 0, slots, words) if own else words, first, width)
+    owner = np.repeat(np.arange(len(first) - 1), np.diff(begin))
+    place = np.arange(len(runs)) - begin[owner]
+    full = np.diff(first)[owner] >= width
+    return runs[full], owner[full], place[full], (first[owner] + place)[full]
+
+
+def _record(key: str, rows: pa.RecordBatch, slots: np.ndarray, width: int, runs: np.ndarray, owner: np.ndarray, place: np.ndarray, at: np.ndarray) -> pa.RecordBatch:
+    values = np.concatenate([slots, np.zeros(WIDTH, np.uint64)])[at[:, None] + np.arange(WIDTH)]
+    values[:, width:] = 0
+    return pa.record_batch([rows.column(key).take(pa.array(owner)), pa.array(place.astype(np.int32)), pa.array(runs.view(np.int64)),
+                            pa.ListArray.from_arrays(pa.array(np.arange(len(runs) + 1, dtype=np.int32) * WIDTH), pa.array(values.view(np.int64).ravel()))], [key, "place", "window", "slots"])
+
+
+def _item_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The telling windows of each item, or all of an item without any."""
+    for batch in batches:
+        for rows, data, offsets in text_slices(batch):
+            words, slots, first = template(data, offsets)
+            filled, sizes = np.concatenate([[0], np.cumsum(slots != 0)]), np.diff(first)
+            for width in range(1, WIDTH + 1):
+                _, owner, _, at = _runs(words, slots, first, width, False)
+                n = filled[at + width] - filled[at]
+                telling = (n <= SLOTS) & (width == WIDTH)
+                whole = (np.bincount(owner, telling, len(rows)) == 0) & ((sizes == width) | (width == WIDTH))
+                few = np.bincount(owner, width - n < PLAIN, len(rows)) > 0
+                few |= sizes - (filled[first[1:]] - filled[first[:-1]]) < WIDTH - SLOTS
+                for own in (False, True):
+                    found = _runs(words, slots, first, width, own)
+                    keep = np.where(whole[owner], few[owner] == own, telling & (not own))
+                    out = _record("item", rows, slots, width, *[x[keep] for x in found])
+                    for name, column in (("width", np.full(len(out), width, np.int32)), ("own", np.full(len(out), own)), ("whole", whole[owner[keep]])):
+                        out = out.append_column(name, pa.array(column))
+                    yield out
+
+
+def _text_windows(kinds: list[tuple[int, bool]], passing: np.ndarray):
+    """Every window of each text that the filter lets pass, of the kinds that items have."""
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, data, offsets in text_slices(batch):
                 words, slots, first = template(data, offsets)
-                runs, begin = shingles(words, first, WIDTH)
-                n = np.diff(begin)
-                owner = np.repeat(np.arange(len(rows)), n)
-                place = np.arange(len(runs)) - begin[owner]
-                at = first[owner] + place
-                filled = np.concatenate([[0], np.cumsum(slots != 0), np.zeros(WIDTH, int)])
-                filled[len(slots) + 1:] = filled[len(slots)]
-                keep = filled[at + WIDTH] - filled[at] <= SLOTS
-                keep &= np.diff(first)[owner] >= WIDTH
-                if passing is not None:
-                    bit = runs >> np.uint64(64 - FILTER_BITS)
-                    keep &= (passing[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63))) & np.uint64(1) == 1
-                keep = np.flatnonzero(keep)
-                padded = np.concatenate([slots, np.zeros(WIDTH, np.uint64)])
-                values = padded[at[keep, None] + np.arange(WIDTH)].view(np.int64).ravel()
-                yield pa.record_batch([rows.column(key).take(pa.array(owner[keep])), pa.array(place[keep].astype(np.int32)), pa.array(runs[keep].view(np.int64)),
-                                       pa.ListArray.from_arrays(pa.array(np.arange(len(keep) + 1, dtype=np.int32) * WIDTH), pa.array(values))], [key, "place", "window", "slots"])
+                for width, own in kinds:
+                    found = _runs(words, slots, first, width, own)
+                    bit = found[0] >> np.uint64(64 - FILTER_BITS)
+                    keep = np.flatnonzero((passing[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63))) & np.uint64(1))
+                    yield _record("doc_id", rows, slots, width, *[x[keep] for x in found])
     return windows
 
 
@@ -104,22 +139,24 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     columns are ignored.  ``windows`` counts the item's windows found in the longest
     match, ``share`` relates them to all of its windows, and ``verbatim`` tells
     whether all slots have the item's own values.  Null and empty texts hold
-    nothing, items of fewer than ``WIDTH`` words are not looked for, and rows
-    without an id are left out.  Repeated rows give one result.
+    nothing, and rows without an id are left out.  An item of a word or two is found
+    wherever these words are.  Repeated rows give one result.
     """
-    items = benchmark.where("item_id IS NOT NULL").select(F.col("item_id").cast("long"), "text").dropDuplicates(["item_id", "text"])
-    known = items.mapInArrow(_windows("item_id", None), "item_id long, place int, window long, slots array<long>")
-    sizes = known.groupBy("item_id").agg(F.count("*").alias("of"))
+    items = benchmark.where("item_id IS NOT NULL").select(F.col("item_id").cast("long"), "text").dropDuplicates(["item_id", "text"]).withColumn("item", F.xxhash64("item_id", "text"))
+    known = store(items.mapInArrow(_item_windows, "item long, place int, window long, slots array<long>, width int, own boolean, whole boolean"))
+    kinds = [(r.width, r.own) for r in known.select("width", "own").distinct().collect()]  # at most two of each width
+    sizes = known.groupBy("item").agg(F.count("*").alias("of"), F.when(F.max("whole"), F.count("*")).otherwise(F.least(F.lit(WINDOWS), F.count("*"))).alias("needed")).join(items.select("item_id", "item"), "item")
     texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
-    hits = texts.mapInArrow(_windows("doc_id", _filter(known)), "doc_id long, place int, window long, slots array<long>")
-    pairs = (hits.join(known.toDF("item_id", "item_place", "window", "item_slots"), "window")
+    hits = texts.mapInArrow(_text_windows(kinds, _filter(known)), "doc_id long, place int, window long, slots array<long>")
+    pairs = (hits.join(known.select("item", F.col("place").alias("item_place"), "window", F.col("slots").alias("item_slots")), "window")
              .withColumn("filled", F.filter(F.arrays_zip("item_slots", "slots"), lambda s: s["slots"] != 0)))
-    # Within one alignment the slots' values must map one to one.
-    lines = (pairs.groupBy("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("shift"))
+    # Within one alignment names must map one to one.
+    lines = (pairs.groupBy("doc_id", "item", (F.col("place") - F.col("item_place")).alias("shift"))
              .agg(F.countDistinct("item_place").alias("windows"), F.array_distinct(F.flatten(F.collect_set("filled"))).alias("filled")))
-    distinct = lambda side: F.size(F.array_distinct(F.col(f"filled.{side}")))
-    consistent = (F.size("filled") == distinct("slots")) & (F.size("filled") == distinct("item_slots"))
-    return (lines.join(sizes, "item_id").where(consistent & (F.col("windows") >= F.least(F.lit(WINDOWS), "of")))
+    names = F.filter("filled", lambda s: s["slots"].bitwiseAND(F.lit(1)) == 1)
+    distinct = lambda side: F.size(F.array_distinct(F.transform(names, lambda s: s[side])))
+    consistent = (F.size(names) == distinct("slots")) & (F.size(names) == distinct("item_slots"))
+    return (lines.join(sizes, "item").where(consistent & (F.col("windows") >= F.col("needed")))
             .groupBy("doc_id", "item_id").agg(F.max("windows").alias("windows"), F.max(F.col("windows") / F.col("of")).alias("share"),
                                               F.max(F.forall("filled", lambda s: s["slots"] == s["item_slots"])).alias("verbatim")))
 
