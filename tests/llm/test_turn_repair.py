@@ -63,7 +63,7 @@ def test_odd_rows(spark):
     rows = [(1, None, "user", "q?"), (1, 3, "assistant", "a."), (1, 3, "assistant", "a."), (1, 7, "user", None), (2, None, None, None), (None, 1, "system", "s."), (None, 2, "user", "u."),
             (3, 5, "assistant", "cut"), (3, 5, "assistant", "cut"), (3, 4, "user", "x" * 1_000_000 + ".")]
     got = {k: (r.gaps, r.blank, r.duplicate, r.audit) for k, r in reports(spark, rows).items()}
-    assert got == {1: (3, 1, 1, "KKDD"), 2: (0, 1, 0, "D"), None: (0, 0, 0, "DD"), 3: (0, 0, 1, "DDD")}
+    assert got == {1: (3, 1, 1, "KKDD"), 2: (0, 1, 0, "D"), None: (0, 0, 0, "RR"), 3: (0, 0, 1, "DDD")}
     assert reports(spark, rows)[2].repaired_sha256 == EMPTY and reports(spark, []) == {}
 
 
