@@ -1,8 +1,11 @@
+import glob
 import os
+import tempfile
 
 import pytest
 
 from wordmill.plans import tiers as Q
+from wordmill.sources.files import write_files
 from tests.oracle import assert_matches
 
 CASES = [
@@ -21,23 +24,35 @@ def test_matches_expected_sql(spark, data_root, scale, name, sql):
     assert_matches(getattr(Q, name)(spark, d), d, sql)
 
 
-def test_tier_copies_are_readable_one_tier_at_a_time(spark, data_root):
-    import tempfile
-    from pyspark.sql import functions as F
+def test_tier_copies_lie_at_their_keys(spark, data_root):
     d = os.path.join(data_root, "sf0.01")
-    out = os.path.join(tempfile.mkdtemp(), "raw")
-    plan = Q.build_raw_tiers(spark, d, copy_to=out)
-    copies = spark.read.parquet(out)
-    tier25 = copies.where(F.col("tier") == 25)
-    assert "PartitionFilters: [isnotnull(tier" in tier25._jdf.queryExecution().executedPlan().toString()
-    lines = spark.read.parquet(os.path.join(d, "corpus_lines.parquet"))
-    expected = lines.join(plan.where("tier = 25").select(F.col("source_key").alias("path")), "path").count()
-    assert tier25.count() == expected
-    assert copies.select("tier_key").distinct().count() == plan.join(
-        lines.select(F.col("path").alias("source_key")).distinct(), "source_key").count()
-    csv_out = os.path.join(tempfile.mkdtemp(), "csv")
-    csv_plan = Q.build_csv_tiers(spark, d, copy_to=csv_out)
-    csv_copies = spark.read.parquet(csv_out)
-    assert csv_copies.where("tier = 100").count() == spark.read.parquet(
-        os.path.join(d, "csv_lines.parquet")).join(
-        csv_plan.where("tier = 100").select(F.col("shard_key").alias("shard")), "shard").count()
+    for build, table, key, text in [(Q.build_raw_tiers, "corpus_lines", "path", "value"), (Q.build_csv_tiers, "csv_lines", "shard", "line")]:
+        out = tempfile.mkdtemp()
+        plan = build(spark, d, copy_to=out)
+        lines = {}
+        for r in spark.read.parquet(os.path.join(d, f"{table}.parquet")).orderBy(key, "line_no").collect():
+            lines.setdefault(r[key], []).append((r[text] or "") + "\n")
+        copies = 0
+        for source, tier_key in plan.select(plan.columns[1], "tier_key").collect():
+            parts = sorted(glob.glob(os.path.join(out, glob.escape(tier_key)) + "*"))
+            assert bool(parts) == (source in lines), tier_key
+            copies += len(parts)
+            written = "".join(open(p, encoding="utf-8", newline="").read() for p in parts)
+            assert written == "".join(lines.get(source, []))
+        assert copies == sum(len([f for f in files if not f.endswith(".crc")]) for _, _, files in os.walk(out))
+
+
+def test_a_large_file_is_written_in_parts(spark):
+    # Too few partitions for one file each, so some files are cut.
+    lines = spark.range(1000).selectExpr("if(id % 4 = 0, 'b/_hidden file 1%', 'a/x.txt') AS key", "id AS line_no", "if(id = 5, NULL, concat('line ', id)) AS value")
+    out = tempfile.mkdtemp()
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    write_files(lines, out, "key", "line_no", "value")
+    spark.conf.set("spark.sql.adaptive.enabled", before)
+    parts = sorted(glob.glob(f"{out}/a/*"))
+    assert len(parts) > 1 and parts[0] == f"{out}/a/x.txt" and os.path.exists(f"{out}/b/_hidden file 1%")
+    assert "".join(open(p).read() for p in parts) == "".join("\n" if i == 5 else f"line {i}\n" for i in range(1000) if i % 4)
+    assert sorted(os.listdir(out)) == ["a", "b"] and spark.read.text(f"{out}/*/*").count() == 750
+    with pytest.raises(FileExistsError):
+        write_files(lines, out, "key", "line_no", "value")

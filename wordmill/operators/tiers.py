@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from wordmill.functions.paths import collection_of, file_name, is_hidden
 from wordmill.functions.tiers import COLLECTION_TIERS, TIER_PERCENTS, shard_cut, tiers_holding
 from wordmill.operators.dedup import positions_within
+from wordmill.sources.files import write_files
 
 RAW_PREFIX = "input/"
 CSV_SHARD_PREFIX = "output/csv_clean/part-"
@@ -105,19 +106,15 @@ def write_tiers(df: DataFrame, path: str, by=("tier",), fmt: str = "parquet", mo
     df.write.mode(mode).partitionBy(*by).format(fmt).save(path)
 
 
-def copy_tier_rows(rows: DataFrame, plan: DataFrame, source_col: str, path: str,
-                   plan_source_col: str = "source_key", mode: str = "errorifexists") -> None:
-    """Copy the rows of every planned source into each tier that holds it.
+def copy_tier_files(lines: DataFrame, plan: DataFrame, root: str, source: str, text: str) -> None:
+    """Write every planned source as a text file at each of its tier keys below ``root``.
 
-    ``rows`` are the sources' contents (lines of raw files or of CSV shards),
-    ``plan`` is a tier plan ``(tier, <source>, tier_key)``.  The copies are
-    written once, partitioned by tier, and keep their ``tier_key``: each tier is
-    readable on its own (a filter on ``tier`` prunes the others) and every
-    copied object can be read back by its key.
+    ``lines`` holds the sources' lines, with their ``line_no``, under the name
+    ``source``; ``plan`` is a tier plan with ``source_key`` and ``tier_key``.
+    A tier is then a folder that a job can be pointed at.
     """
-    keyed = plan.select("tier", F.col(plan_source_col).alias("_source"), "tier_key")
-    copies = rows.join(keyed, rows[source_col] == keyed["_source"]).drop("_source")
-    write_tiers(copies, path, by=("tier",), mode=mode)
+    keyed = plan.select(F.col("source_key").alias(source), "tier_key")
+    write_files(lines.join(keyed, source), root, "tier_key", "line_no", text)
 
 
 def shard_listing_check(objects: DataFrame, csv_lines: DataFrame, folder: str = CSV_FOLDER,

@@ -14,7 +14,8 @@ from __future__ import annotations
 
 import sys
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from wordmill.functions.terms import MIN_TERM_LENGTH, STOPWORDS
 from wordmill.operators import text as P
@@ -23,28 +24,42 @@ from wordmill.sources.sinks import write_text
 from wordmill.sources.text import scan_text
 
 
+def _observed(df: DataFrame, totals: Observation | None, entries: Column) -> DataFrame:
+    return df.observe(totals, F.count(F.lit(1)).alias("lines"), F.sum(entries).alias("total")) if totals else df
+
+
 def word_count_frame(lines: DataFrame, col: str = "text", stopwords=STOPWORDS,
-                     min_length: int = MIN_TERM_LENGTH) -> DataFrame:
+                     min_length: int = MIN_TERM_LENGTH, totals: Observation | None = None) -> DataFrame:
     """``word<TAB>count`` lines of any DataFrame of text lines."""
-    return (lines.transform(P.extract_terms, col, "word", stopwords, min_length)
-            .transform(P.count_terms).transform(P.format_counts))
+    counts = lines.transform(P.extract_terms, col, "word", stopwords, min_length).transform(P.count_terms)
+    return _observed(counts, totals, F.col("n")).transform(P.format_counts)
 
 
-def inverted_index_frame(records: DataFrame, stopwords=STOPWORDS, min_length: int = MIN_TERM_LENGTH) -> DataFrame:
+def inverted_index_frame(records: DataFrame, stopwords=STOPWORDS, min_length: int = MIN_TERM_LENGTH,
+                         totals: Observation | None = None) -> DataFrame:
     """``word<TAB>[id, id]`` lines of any ``(doc_id, text)`` DataFrame."""
-    return (records.select("doc_id", "text")
-            .transform(P.extract_distinct_terms, "text", "word", stopwords, min_length)
-            .transform(P.collect_postings).transform(P.format_postings))
+    postings = (records.select("doc_id", "text")
+                .transform(P.extract_distinct_terms, "text", "word", stopwords, min_length)
+                .transform(P.collect_postings))
+    return _observed(postings, totals, F.size("doc_ids")).transform(P.format_postings)
+
+
+def word_count(spark: SparkSession, input_path: str | list[str], output_path: str,
+               totals: Observation | None = None) -> None:
+    """Count the terms of text files and write them as ``word<TAB>count`` lines.
 
+    ``totals`` receives the ``lines`` written and the ``total`` of their counts.
+    """
+    write_text(word_count_frame(scan_text(spark, input_path), totals=totals), output_path)
 
-def word_count(spark: SparkSession, input_path: str | list[str], output_path: str) -> None:
-    """Count the terms of text files and write them as ``word<TAB>count`` lines."""
-    write_text(word_count_frame(scan_text(spark, input_path)), output_path)
 
+def inverted_index(spark: SparkSession, input_path: str | list[str], output_path: str,
+                   totals: Observation | None = None) -> None:
+    """Index headerless CSV documents and write ``word<TAB>[id, id]`` lines.
 
-def inverted_index(spark: SparkSession, input_path: str | list[str], output_path: str) -> None:
-    """Index headerless CSV documents and write ``word<TAB>[id, id]`` lines."""
-    write_text(inverted_index_frame(scan_csv(spark, input_path)), output_path)
+    ``totals`` receives the ``lines`` written and the ``total`` of ids in their lists.
+    """
+    write_text(inverted_index_frame(scan_csv(spark, input_path), totals=totals), output_path)
 
 
 JOBS = {"word_count": word_count, "inverted_index": inverted_index}

@@ -21,7 +21,27 @@ def gauge_late_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
                                            "received_at"))
 
 
+def gauge_stream_maxima(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five-minute maxima of the gauge samples that were not late when they were received.
+
+    The same rows as the gauge stream writes when each time of receipt is a batch,
+    which for stored samples would be a batch every few seconds of their history.
+    """
+    return W.gauge_maxima_replay(read_table(spark, tables_dir, CLUSTER_GAUGES, "cluster_id", "metric", "ts", "value",
+                                            "received_at"))
+
+
 # Expected-result SQL (DuckDB dialect).
+GAUGE_STREAM_MAXIMA_SQL = """
+WITH b AS (SELECT received_at, max(ts) AS mts FROM cluster_gauges GROUP BY received_at),
+marks AS (SELECT received_at, max(mts) OVER (ORDER BY received_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                 - INTERVAL 10 MINUTE AS wm FROM b)
+SELECT cluster_id, metric, make_timestamptz(epoch_us(ts) // 300000000 * 300000000) AS window_start,
+       max(value) AS max_value, count(*) AS samples
+FROM cluster_gauges JOIN marks USING (received_at)
+WHERE wm IS NULL OR (epoch_us(ts) // 300000000 + 1) * 300000000 > epoch_us(wm)
+GROUP BY ALL"""
+
 LATE_WINDOWED_FILES_SQL = VISIBLE_TERMS_SQL + """
 , files AS (SELECT path, min(written_at) AS written_at, min(arrived_at) AS arrived_at FROM vis GROUP BY path),
 batches AS (SELECT arrived_at, max(written_at) AS mw FROM files GROUP BY arrived_at),

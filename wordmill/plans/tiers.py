@@ -13,29 +13,36 @@ def _objects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, BUCKET_OBJECTS, "object_key", "size_bytes")
 
 
+def copy_raw_tiers(spark: SparkSession, tables_dir: str, plan: DataFrame, root: str) -> None:
+    lines = read_table(spark, tables_dir, CORPUS_LINES, "path", "line_no", "value")
+    R.copy_tier_files(lines, plan, root, "path", "value")
+
+
+def copy_csv_tiers(spark: SparkSession, tables_dir: str, plan: DataFrame, root: str) -> None:
+    lines = read_table(spark, tables_dir, CSV_LINES, "shard", "line_no", "line")
+    R.copy_tier_files(lines, plan.withColumnRenamed("shard_key", "source_key"), root, "shard", "line")
+
+
 def build_raw_tiers(spark: SparkSession, tables_dir: str, copy_to: str | None = None) -> DataFrame:
     """Plan of the raw tiers (every listed file into each tier holding its collection), with the copy.
 
-    The loaded lines of every planned file are copied into each of its tiers
-    below ``copy_to`` (a new folder under the shared checkpoint folder by
-    default); the plan is returned.
+    The lines of every planned file are written as a text file at each of its
+    tier keys below ``copy_to`` (a new folder under the shared checkpoint
+    folder by default); the plan is returned.  A listed file without lines has
+    a row in the plan and no copy.
     """
     plan = R.build_raw_tiers(_objects(spark, tables_dir))
-    lines = read_table(spark, tables_dir, CORPUS_LINES, "path", "line_no", "value")
-    R.copy_tier_rows(lines, plan, "path", copy_to or scratch_path(spark, "raw-tiers"))
+    copy_raw_tiers(spark, tables_dir, plan, copy_to or scratch_path(spark, "raw-tiers"))
     return plan
 
 
 def build_csv_tiers(spark: SparkSession, tables_dir: str, copy_to: str | None = None) -> DataFrame:
     """Plan of the CSV tiers (leading shares of the sorted shard listing), with the copy.
 
-    The lines of every chosen shard are copied into each of its tiers below
-    ``copy_to`` (a new folder under the shared checkpoint folder by default);
-    the plan is returned.
+    Every chosen shard is written at its tier keys as in ``build_raw_tiers``.
     """
     plan = R.build_csv_tiers(_objects(spark, tables_dir))
-    lines = read_table(spark, tables_dir, CSV_LINES, "shard", "line_no", "line")
-    R.copy_tier_rows(lines, plan, "shard", copy_to or scratch_path(spark, "csv-tiers"), plan_source_col="shard_key")
+    copy_csv_tiers(spark, tables_dir, plan, copy_to or scratch_path(spark, "csv-tiers"))
     return plan
 
 
