@@ -5,7 +5,10 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from wordmill.functions.terms import terms
+from wordmill.operators.corpus import visible_lines
 from wordmill.plans import learning as Q
+from wordmill.sources.tables import read_table
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -19,6 +22,9 @@ def test_collection_classifier_accuracy(spark, tables):
     assert n > 0 and acc >= 0.6
     held = scored.select(F.pmod(F.crc32(F.col("path").cast("binary")), F.lit(5)).alias("b")).distinct().collect()
     assert [r.b for r in held] == [0]
+    lines = visible_lines(read_table(spark, tables, "corpus_lines", "path", "line_no", "value"))
+    examples = lines.where((F.size(terms("value")) >= 5) & (F.crc32(F.col("path").cast("binary")) % 5 == 0))
+    assert n == examples.count() and examples.join(scored, ["path", "line_no"], "left_anti").count() == 0
 
 
 def test_duration_model_error(spark, tables):
@@ -31,8 +37,6 @@ def test_duration_model_error(spark, tables):
 
 def test_kmeans_assigns_every_visible_file(spark, tables):
     clusters = Q.kmeans_file_clusters(spark, tables)
-    from wordmill.operators.corpus import visible_lines
-    from wordmill.sources.tables import read_table
     files = visible_lines(read_table(spark, tables, "corpus_lines", "path", "value")) \
         .where(F.size(F.regexp_extract_all(F.lower("value"), F.lit("[a-z0-9]{3,}"), 0)) > 0).select("path").distinct()
     assert clusters.select("path").distinct().count() == clusters.count()

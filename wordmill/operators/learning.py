@@ -20,6 +20,7 @@ from wordmill.functions import terms as T
 from wordmill.functions.paths import collection_of
 from wordmill.operators.corpus import visible_lines
 from wordmill.operators.textmining import file_term_counts
+from wordmill.session import materialize
 
 HASH_FEATURES = 1 << 18
 
@@ -33,15 +34,12 @@ def collection_classifier(lines: DataFrame, min_terms: int = 5, features: int =
     """Predict a line's collection from its terms; score the held-out files' lines.
 
     Lines with at least ``min_terms`` terms are examples, labelled with their
-    file's collection.  The single largest file (a dump that would dominate one
-    class) is left out.  Files whose ``crc32(path) mod 5 = 0`` are held out and
+    file's collection.  Files whose ``crc32(path) mod 5 = 0`` are held out and
     the rest train a multinomial naive Bayes model on hashed term counts.
     """
     vis = visible_lines(lines).select("path", "line_no", T.terms("value").alias("terms"),
                                       collection_of("path").alias("label"))
-    sizes = lines.groupBy("path").agg(F.count(F.lit(1)).alias("n"))
-    hot = sizes.orderBy(F.col("n").desc(), F.col("path")).limit(1).select("path")
-    examples = vis.where(F.size("terms") >= min_terms).join(hot, "path", "left_anti")
+    examples = vis.where(F.size("terms") >= min_terms)
     held = holdout_by_crc32("path")
     train, test = examples.where(~held), examples.where(held)
     indexer = StringIndexer(inputCol="label", outputCol="label_idx").fit(train)
@@ -83,12 +81,9 @@ def file_tfidf_vectors(lines: DataFrame, features: int = HASH_FEATURES) -> DataF
 
 def kmeans_file_clusters(lines: DataFrame, k: int = 4, seed: int = 42) -> DataFrame:
     """``(path, cluster)``: k-means over L2-normalised TF-IDF file vectors (cosine geometry)."""
-    vectors = file_tfidf_vectors(lines).cache()
-    try:
-        model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster", maxIter=30).fit(vectors)
-        return model.transform(vectors).select("path", F.col("cluster").cast("int"))
-    finally:
-        vectors.unpersist()
+    vectors = materialize(file_tfidf_vectors(lines))
+    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster", maxIter=30).fit(vectors)
+    return model.transform(vectors).select("path", F.col("cluster").cast("int"))
 
 
 def duration_model(runs: DataFrame) -> DataFrame:
