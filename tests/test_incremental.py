@@ -2,12 +2,15 @@ import os
 
 import pytest
 
+from wordmill.operators import incremental as I
 from wordmill.plans import incremental as Q
 from wordmill.plans.corpus import TERM_COUNTS_SQL
 from wordmill.plans.index import INDEX_INCREMENTAL_MERGE_SQL
+from wordmill.sources.table_store import VersionedTable
 from tests.oracle import assert_matches
 
 CASES = [("incremental_term_counts", TERM_COUNTS_SQL), ("index_incremental_merge", INDEX_INCREMENTAL_MERGE_SQL),
+         ("index_replace_shards", Q.INDEX_REPLACE_SHARDS_SQL),
          ("upsert_step_states", Q.UPSERT_STEP_STATES_SQL)]
 
 
@@ -16,3 +19,27 @@ CASES = [("incremental_term_counts", TERM_COUNTS_SQL), ("index_incremental_merge
 def test_merged_table_equals_rebuild(spark, data_root, scale, name, sql):
     d = os.path.join(data_root, scale)
     assert_matches(getattr(Q, name)(spark, d), d, sql)
+
+
+def test_replaced_shards_leave_the_index(spark, tmp_path):
+    # Made-up shards: "b" is delivered again with less, "c" again with nothing.
+    def records(*rows):
+        return spark.createDataFrame(rows, "shard STRING, doc_id STRING, text STRING")
+
+    def index(store):
+        return {r.word: r.doc_ids for r in I.read_index(store).collect()}
+    store = VersionedTable(spark, f"{tmp_path}/index")
+    assert index(store) == {}
+    I.merge_index(store, records(("a", "1", "apple pear"), ("b 2", "1", "pear plum"), ("b 2", None, "quince"), ("c", "9", "apple fig")))
+    assert index(store) == {"apple": ["1", "9"], "pear": ["1"], "plum": ["1"], "quince": [], "fig": ["9"]}
+    again, listed = records(("b 2", "1", "pear")), spark.createDataFrame([("b 2",), ("c",)], "shard STRING")
+    assert I.merge_index(store, again, version=2, delivered=listed) == 2
+    expected = {"apple": ["1"], "pear": ["1"]}
+    assert index(store) == expected and store.read(2).count() == 1  # only new postings are written
+    assert I.merge_index(store, again, version=2, delivered=listed) is None
+    assert I.merge_index(store, records(("c", "9", "fig"))) is None  # an older version comes late
+    small = VersionedTable(spark, f"{tmp_path}/compacted")
+    I.compact_index(store, small)
+    assert index(small) == expected and small.read().count() == 3
+    I.merge_index(small, records(("d", "4", "fig")))
+    assert I.merge_index(small, again, version=2, delivered=listed) is None and index(small) == expected | {"fig": ["4"]}

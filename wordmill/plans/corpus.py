@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wordmill.functions.terms import STOPWORDS
 from wordmill.operators import corpus as C
+from wordmill.operators.related import spelling_suggestions as suggest
 from wordmill.sources.tables import BUCKET_OBJECTS, CORPUS_LINES, read_table
 
 
@@ -94,6 +95,11 @@ def collection_vocabulary_overlap(spark: SparkSession, tables_dir: str) -> DataF
     return C.collection_vocabulary_overlap(_lines(spark, tables_dir, "path", "value"))
 
 
+def spelling_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For rare terms, the far more frequent term one edit away."""
+    return suggest(term_counts(spark, tables_dir))
+
+
 # Expected-result SQL (DuckDB dialect) over the same tables, used by the tests to
 # check the Spark jobs above.  DuckDB lowercases U+0130 to a plain i, so it is
 # first spelled as Java and Spark lowercase it (i plus a combining dot).
@@ -118,6 +124,13 @@ WITH vis AS (
 
 TERM_COUNTS_SQL = VISIBLE_TERMS_SQL + "SELECT word, count(*) AS n FROM occ GROUP BY word"
 
+SPELLING_SUGGESTIONS_SQL = VISIBLE_TERMS_SQL + """
+, counts AS (SELECT word, count(*) AS n FROM occ GROUP BY word)
+SELECT word, n, suggestion, suggestion_n FROM (
+  SELECT a.word, a.n, b.word AS suggestion, b.n AS suggestion_n, row_number() OVER (PARTITION BY a.word ORDER BY b.n DESC, b.word) AS place
+  FROM counts a JOIN counts b ON b.n >= 20 * a.n AND abs(length(a.word) - length(b.word)) <= 1 AND levenshtein(a.word, b.word) = 1)
+WHERE place = 1"""
+
 TERM_COUNTS_BY_COLLECTION_SQL = VISIBLE_TERMS_SQL + "SELECT collection, word, n FROM by_coll"
 
 TERM_COUNTS_BY_TIER_SQL = VISIBLE_TERMS_SQL + """

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wordmill.operators import incremental as I
 from wordmill.operators.series import lower_median
-from wordmill.plans.index import csv_records, shard_tiers
+from wordmill.plans.index import INDEX_INCREMENTAL_MERGE_SQL, csv_records, shard_tiers
 from wordmill.session import materialize, scratch_path
 from wordmill.sources.table_store import VersionedTable
 from wordmill.sources.tables import CORPUS_LINES, STEP_STATUS, read_table
@@ -42,7 +42,23 @@ def index_incremental_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     delta = records.join(all_shards, "shard", "left_semi").join(base_shards, "shard", "left_anti")
     I.merge_index(store, delta)
     I.merge_index(store, delta)
-    return store.read().select("word", "doc_ids")
+    return I.read_index(store)
+
+
+def index_replace_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored index of all shards after the tier-25 shards were delivered anew.
+
+    The new delivery holds the odd lines of each shard; what only the others
+    gave leaves the index.  The same delivery is applied twice.
+    """
+    records, tiers = csv_records(spark, tables_dir), shard_tiers(spark, tables_dir)
+    first, again = (tiers.where(F.col("tier") == tier).select("shard") for tier in (100, 25))
+    store = VersionedTable(spark, scratch_path(spark, "index"))
+    I.merge_index(store, records.join(first, "shard", "left_semi"), delivered=first)
+    corrected = records.where("line_no % 2 = 1").join(again, "shard", "left_semi")
+    I.merge_index(store, corrected, version=2, delivered=again)
+    I.merge_index(store, corrected, version=2, delivered=again)
+    return I.read_index(store)
 
 
 STEP_COLUMNS = ["cluster_id", "name", "state", "started_at", "ended_at"]
@@ -62,6 +78,9 @@ def upsert_step_states(spark: SparkSession, tables_dir: str, cutoff=None) -> Dat
 
 
 # Expected-result SQL (DuckDB dialect): the merged tables equal a rebuild from all input.
+INDEX_REPLACE_SHARDS_SQL = INDEX_INCREMENTAL_MERGE_SQL.replace("t.tier = 100)", """t.tier = 100
+  WHERE o.line_no % 2 = 1 OR o.shard NOT IN (SELECT shard FROM csv_tiers WHERE tier = 25))""")
+
 UPSERT_STEP_STATES_SQL = """
 SELECT step_id, cluster_id, name, state, started_at, ended_at, polled_at FROM (
   SELECT *, row_number() OVER (PARTITION BY step_id ORDER BY polled_at DESC) AS rn FROM step_status) WHERE rn = 1"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wordmill.operators import csvdocs as D
 from wordmill.operators.csv_multiline import parse_csv_multiline as parse_multiline
 from wordmill.operators import index as X
+from wordmill.operators.related import related_documents as related
 from wordmill.operators.tiers import build_csv_tiers
 from wordmill.plans.corpus import STOPWORD_LIST_SQL
 from wordmill.session import scratch_path
@@ -83,6 +84,11 @@ def bm25_top10(spark: SparkSession, tables_dir: str, queries: DataFrame) -> Data
     return X.bm25_top(csv_records(spark, tables_dir), queries, k=10)
 
 
+def related_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 10 CSV documents most similar to each by their weighted terms."""
+    return related(csv_records(spark, tables_dir))
+
+
 # Expected-result SQL (DuckDB dialect).  DuckDB has no CSV-line parser, so the
 # default dialect's rules are spelled out with regular expressions: a quoted
 # field's content is any run of non-quote characters and of quotes preceded by
@@ -147,6 +153,14 @@ FROM keyed GROUP BY canonical_id HAVING count(DISTINCT doc_id) >= 2"""
 POSTINGS_WITH_TF_SQL = CSV_RECORDS_SQL + """
 SELECT word, doc_id, count(*) AS tf FROM occ WHERE doc_id IS NOT NULL GROUP BY word, doc_id"""
 
+#: Every pair of documents with a score above 0.
+DOCUMENT_SCORES_SQL = CSV_RECORDS_SQL + """
+, tf AS (SELECT word, doc_id, count(*) AS tf FROM occ WHERE doc_id IS NOT NULL GROUP BY word, doc_id),
+weights AS (SELECT word, doc_id, tf * ln((SELECT count(DISTINCT doc_id) FROM tf) / count(*) OVER (PARTITION BY word)) AS w FROM tf),
+units AS (SELECT word, doc_id, w / sqrt(sum(w * w) OVER (PARTITION BY doc_id)) AS w FROM weights WHERE w > 0)
+SELECT a.doc_id, b.doc_id AS related_id, sum(a.w * b.w) AS score
+FROM units a JOIN units b ON a.word = b.word AND a.doc_id <> b.doc_id GROUP BY ALL"""
+
 DOCUMENT_FREQUENCY_SQL = CSV_RECORDS_SQL + """
 SELECT word, count(DISTINCT doc_id) AS df, count(*) AS cf FROM occ GROUP BY word"""
 
