@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordmill.functions.timecols import floor_to, micros, whole_seconds_between
-from wordmill.operators.series import interval_overlap_sum, with_neighbour
+from wordmill.operators.series import bins_of, interval_overlap_sum, latest_before, with_neighbour
 from wordmill.operators.steps import CONTAINERS, MEMORY, MEMORY_TOTAL, step_spans
 
 KEY = ["cluster_id", "metric", "ts"]
+PENDING = "ContainerPending"
 
 
 def dedupe_gauge_samples(gauges: DataFrame) -> DataFrame:
@@ -103,3 +104,21 @@ def step_usage_integral(step_status: DataFrame, gauges: DataFrame, hold_last_sec
             .select("step_id", F.coalesce("c", F.lit(0.0)).alias("container_seconds"),
                     F.coalesce("m", F.lit(0.0)).alias("mb_seconds")))
 
+
+
+def container_shortages(gauges: DataFrame, step_status: DataFrame) -> DataFrame:
+    """Unbroken runs of samples with containers waiting, and the steps that ran meanwhile.
+
+    A run is known by the last sample before it that had none waiting, so its
+    samples are counted by an ordinary aggregation, however long it is.
+    """
+    samples = dedupe_gauge_samples(gauges.where(F.col("metric") == PENDING)).where(F.col("value").isNotNull() & ~F.isnan("value"))
+    marked = latest_before(samples.select("cluster_id", "ts", "value"), ["cluster_id"], "ts", F.col("value") <= 0, "free_at")
+    runs = (marked.where("value > 0").groupBy("cluster_id", "free_at")
+            .agg(F.min("ts").alias("began_at"), F.max("ts").alias("last_at"), F.count(F.lit(1)).alias("samples"), F.max("value").alias("peak_pending")).drop("free_at"))
+    after = F.timestamp_micros(micros("last_at") + 1)
+    spans = step_spans(step_status).select("cluster_id", "step_id", "s_start", "s_end", F.explode(bins_of("s_start", "s_end")).alias("bin"))
+    meanwhile = (runs.select("cluster_id", "began_at", "last_at", F.explode(bins_of(F.col("began_at"), after)).alias("bin")).join(spans, ["cluster_id", "bin"])
+                 .where("s_start <= last_at AND s_end > began_at").groupBy("cluster_id", "began_at").agg(F.array_sort(F.collect_set("step_id")).alias("step_ids")))
+    return (runs.join(meanwhile, ["cluster_id", "began_at"], "left")
+            .select(*runs.columns, F.coalesce("step_ids", F.array().cast("array<string>")).alias("step_ids")))

@@ -42,6 +42,30 @@ def with_neighbour(df: DataFrame, keys: list[str], ts: str = "ts", direction: st
             .drop("_chunk", "_inner", "_across"))
 
 
+def with_next_row(df: DataFrame, keys: list[str], ts: str, tie: str, columns: list[str], chunk_seconds: int = DAY) -> DataFrame:
+    """Add ``next``: ``columns`` of the next row of the same series by ``ts``, then ``tie``.
+
+    (keys, ts, tie) must be unique. ``next`` is NULL for the last row of a series.
+    """
+    row = F.struct(ts, tie, F.struct(*columns).alias("_row"))
+    d = df.withColumn("_chunk", bucket_index(ts, chunk_seconds))
+    inside = F.lead(row).over(Window.partitionBy(*keys, "_chunk").orderBy(ts, tie))
+    firsts = d.groupBy(*keys, "_chunk").agg(F.min(row).alias("_first"))
+    across = firsts.select(*keys, "_chunk", F.lead("_first").over(Window.partitionBy(*keys).orderBy("_chunk")).alias("_across"))
+    return (d.withColumn("_inside", inside).join(across, [*keys, "_chunk"])
+            .withColumn("next", F.coalesce("_inside", "_across")["_row"]).drop("_chunk", "_inside", "_across"))
+
+
+def latest_before(df: DataFrame, keys: list[str], ts: str, condition: Column, out: str, chunk_seconds: int = DAY) -> DataFrame:
+    """Add the latest ``ts``, up to each row's own, at which the same series met ``condition``."""
+    d = df.withColumn("_chunk", bucket_index(ts, chunk_seconds)).withColumn("_met", F.when(condition, F.col(ts)))
+    inside = F.max("_met").over(Window.partitionBy(*keys, "_chunk").orderBy(ts))
+    earlier = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    chunks = d.groupBy(*keys, "_chunk").agg(F.max("_met").alias("_last")).select(*keys, "_chunk", F.max("_last").over(earlier).alias("_before"))
+    return (d.withColumn("_inside", inside).join(chunks, [*keys, "_chunk"])
+            .withColumn(out, F.coalesce("_inside", "_before")).drop("_chunk", "_met", "_inside", "_before"))
+
+
 def bins_of(start: str | Column, end: str | Column, seconds: int = HOUR) -> Column:
     """Array of the epoch-aligned bin indexes touched by ``[start, end)`` (empty if empty)."""
     s = F.col(start) if isinstance(start, str) else start

@@ -84,6 +84,12 @@ def bm25_top10(spark: SparkSession, tables_dir: str, queries: DataFrame) -> Data
     return X.bm25_top(csv_records(spark, tables_dir), queries, k=10)
 
 
+def index_parse_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Index entries that the default reading of the shards loses or adds, against standard quoting."""
+    changes = X.index_difference(csv_records(spark, tables_dir), parse_csv_multiline(spark, tables_dir))
+    return changes.withColumnsRenamed({"old_docs": "default_docs", "new_docs": "standard_docs"})
+
+
 def related_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 10 CSV documents most similar to each by their weighted terms."""
     return related(csv_records(spark, tables_dir))

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wordmill.operators import watermark as W
 from wordmill.plans.corpus import VISIBLE_TERMS_SQL
-from wordmill.sources.tables import CLUSTER_GAUGES, CORPUS_LINES, read_table
+from wordmill.sources.tables import CLUSTER_GAUGES, CORPUS_LINES, STREAM_PROGRESS, read_table
 
 
 def late_windowed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -31,7 +32,27 @@ def gauge_stream_maxima(spark: SparkSession, tables_dir: str) -> DataFrame:
                                             "received_at"))
 
 
+def stream_progress_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Input rows, late rows and watermark of every micro-batch, from its last progress report."""
+    reports = read_table(spark, tables_dir, STREAM_PROGRESS, "stream_id", "batch_id", "name", "reported_at", "watermark", "sources", "state_operators")
+
+    def total(entries: str, field: str) -> Column:
+        rows = F.transform(entries, lambda e: F.coalesce(e[field], F.lit(0)))
+        return F.coalesce(F.aggregate(rows, F.lit(0).cast("long"), lambda a, b: a + b), F.lit(0))
+    # Only the sums travel to the aggregation, not the lists.
+    sums = reports.select("stream_id", "batch_id", F.struct("reported_at", "name", "watermark", total("sources", "input_rows").alias("input_rows"),
+                                                            total("state_operators", "dropped_rows").alias("late_rows")).alias("report"))
+    last = sums.groupBy("stream_id", "batch_id").agg(F.max_by("report", "report.reported_at").alias("report"))
+    return last.select("stream_id", "batch_id", *[f"report.{c}" for c in ("name", "reported_at", "watermark", "input_rows", "late_rows")])
+
+
 # Expected-result SQL (DuckDB dialect).
+STREAM_PROGRESS_REPORT_SQL = """
+SELECT stream_id, batch_id, name, reported_at, watermark,
+       coalesce(list_sum(list_transform(sources, lambda s: s.input_rows)), 0)::BIGINT AS input_rows,
+       coalesce(list_sum(list_transform(state_operators, lambda s: s.dropped_rows)), 0)::BIGINT AS late_rows
+FROM stream_progress QUALIFY row_number() OVER (PARTITION BY stream_id, batch_id ORDER BY reported_at DESC) = 1"""
+
 GAUGE_STREAM_MAXIMA_SQL = """
 WITH b AS (SELECT received_at, max(ts) AS mts FROM cluster_gauges GROUP BY received_at),
 marks AS (SELECT received_at, max(mts) OVER (ORDER BY received_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)

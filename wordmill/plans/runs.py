@@ -141,6 +141,11 @@ def step_usage_integral(spark: SparkSession, tables_dir: str) -> DataFrame:
     return G.step_usage_integral(_steps(spark, tables_dir), _gauges(spark, tables_dir))
 
 
+def container_shortages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spells in which a cluster kept containers waiting, with the steps that ran meanwhile."""
+    return G.container_shortages(_gauges(spark, tables_dir), _steps(spark, tables_dir))
+
+
 # Expected-result SQL (DuckDB dialect).
 FINAL_STEPS_SQL = """
 WITH obs AS (
@@ -361,3 +366,18 @@ SELECT t.job, t.tier, count(*) AS runs, max(t.input_bytes / 1048576) AS input_mb
        avg(CASE WHEN t.input_bytes > 0 THEN m.container_seconds / (t.input_bytes / 1048576) END) AS container_seconds_per_mb,
        avg(CASE WHEN t.input_bytes > 0 THEN m.mb_seconds / (t.input_bytes / 1048576) END) AS mb_seconds_per_mb
 FROM thr t LEFT JOIN metrics m USING (step_id) GROUP BY t.job, t.tier"""
+
+CONTAINER_SHORTAGES_SQL = FINAL_STEPS_SQL + """
+, clean AS (
+  SELECT cluster_id, ts, arg_max(struct_pack(v := value), received_at).v AS value
+  FROM cluster_gauges WHERE metric = 'ContainerPending' GROUP BY ALL
+), marked AS (
+  SELECT *, count(*) FILTER (WHERE value <= 0) OVER (PARTITION BY cluster_id ORDER BY ts) AS run FROM clean WHERE value IS NOT NULL AND NOT isnan(value)
+), shortages AS (
+  SELECT cluster_id, min(ts) AS began_at, max(ts) AS last_at, count(*) AS samples, max(value) AS peak_pending FROM marked WHERE value > 0 GROUP BY cluster_id, run
+)
+SELECT s.cluster_id, s.began_at, s.last_at, s.samples, s.peak_pending,
+       coalesce(list_sort(list(DISTINCT t.step_id) FILTER (WHERE t.step_id IS NOT NULL)), CAST([] AS VARCHAR[])) AS step_ids
+FROM shortages s LEFT JOIN timed t ON t.cluster_id = s.cluster_id AND t.duration_s IS NOT NULL AND t.ended_at > t.began_at
+  AND t.began_at <= s.last_at AND t.ended_at > s.began_at
+GROUP BY ALL"""

@@ -15,6 +15,8 @@ BUCKET_OBJECTS = "bucket_objects"
 CLUSTERS = "clusters"
 STEP_STATUS = "step_status"
 CLUSTER_GAUGES = "cluster_gauges"
+TAXI_TRIPS = "taxi_trips"
+STREAM_PROGRESS = "stream_progress"
 
 
 def table_path(tables_dir: str, name: str) -> str:
