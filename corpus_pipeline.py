@@ -21,31 +21,31 @@ ONE_LANGUAGE = 0.5
 
 
 def _rows(docs: DataFrame) -> DataFrame:
-    """``docs`` and ``row``, which only rows with the same id and text share."""
-    return docs.withColumn("row", F.xxhash64("doc_id", "text"))
+    """``docs`` and ``_row``, which only rows with the same id and text share."""
+    return docs.withColumn("_row", F.xxhash64("doc_id", "text"))
 
 
 def _texts(docs: DataFrame) -> DataFrame:
-    return _rows(docs).select(F.col("row").alias("doc_id"), "text")
+    return _rows(docs).select(F.col("_row").alias("doc_id"), "text")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without a letter and those that are in no language for the most part."""
     found = word_languages.identify_languages(_texts(docs), word_languages.fit(docs))
-    rejected = found.where((F.col("lang_pred") == "und") | (F.col("score") < ONE_LANGUAGE)).select(F.col("doc_id").alias("row"))
-    return _rows(docs).join(rejected, "row", "left_anti").select(docs.columns)
+    rejected = found.where((F.col("lang_pred") == "und") | (F.col("score") < ONE_LANGUAGE)).select(F.col("doc_id").alias("_row"))
+    return _rows(docs).join(rejected, "_row", "left_anti").select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts that are near-duplicates, keep the one with the smallest id; of repeated rows, keep one."""
     rows = _rows(docs)
-    groups = ngram_jaccard.near_duplicates(_texts(docs)).groupBy(F.col("doc_id").alias("row")).agg(F.min("component_id").alias("component"), F.count("*").alias("n"))
-    members = store(groups.join(rows.select("row", "doc_id").distinct(), "row"))
-    first = members.groupBy("component").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "row")).alias("first")).select("first.row")
-    copies = store(members.join(first, "row", "left_anti").select("row"))
-    repeated = store(members.where("n > 1").join(copies, "row", "left_anti").select("row"))
-    single = rows.join(copies.union(repeated), "row", "left_anti")
-    return single.union(rows.join(repeated, "row", "left_semi").dropDuplicates(["row"])).select(docs.columns)
+    groups = ngram_jaccard.near_duplicates(_texts(docs)).groupBy(F.col("doc_id").alias("_row")).agg(F.min("component_id").alias("component"), F.count("*").alias("n"))
+    members = store(groups.join(rows.select("_row", "doc_id").distinct(), "_row"))
+    first = members.groupBy("component").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "_row")).alias("first")).select("first._row")
+    copies = store(members.join(first, "_row", "left_anti").select("_row"))
+    repeated = store(members.where("n > 1").join(copies, "_row", "left_anti").select("_row"))
+    single = rows.join(copies.union(repeated), "_row", "left_anti")
+    return single.union(rows.join(repeated, "_row", "left_semi").dropDuplicates(["_row"])).select(docs.columns)
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,19 +53,19 @@ def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     cut = repeated_spans.remove_repeats(_texts(docs)).where("n_removed > 0")
     # A cut may fall within a character; what is left of it is dropped.
     text = F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "\ufffd", "")
-    changed = store(cut.select(F.col("doc_id").alias("row"), text.alias("rest")))
-    joined = _rows(docs).join(changed.withColumn("changed", F.lit(True)), "row", "left").where("changed IS NULL OR trim(rest) != ''")
-    whole = F.col("changed").isNull()
-    columns = {"text": F.when(whole, F.col("text")).otherwise(F.col("rest"))}
+    changed = store(cut.select(F.col("doc_id").alias("_row"), text.alias("_rest")))
+    joined = _rows(docs).join(changed.withColumn("_changed", F.lit(True)), "_row", "left").where("_changed IS NULL OR trim(_rest) != ''")
+    whole = F.col("_changed").isNull()
+    columns = {"text": F.when(whole, F.col("text")).otherwise(F.col("_rest"))}
     if "n_chars" in docs.columns:
-        columns["n_chars"] = F.when(whole, F.col("n_chars")).otherwise(F.length("rest")).cast(docs.schema["n_chars"].dataType)
+        columns["n_chars"] = F.when(whole, F.col("n_chars")).otherwise(F.length("_rest")).cast(docs.schema["n_chars"].dataType)
     return joined.withColumns(columns).select(docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that hold items of the benchmark."""
     leaks = template_leaks.find_leaks(_texts(docs), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return _rows(docs).join(leaks.select(F.col("doc_id").alias("row")).distinct(), "row", "left_anti").select(docs.columns)
+    return _rows(docs).join(leaks.select(F.col("doc_id").alias("_row")).distinct(), "_row", "left_anti").select(docs.columns)
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
