@@ -1,3 +1,4 @@
+import itertools
 import math
 import os
 import re
@@ -8,7 +9,7 @@ import numpy as np
 import pytest
 
 from wordmill.llm import attention_scores
-from wordmill.llm.attention_scores import CLASSES, STRIDE, copied_shares, document_scores, mixed, score_texts, train
+from wordmill.llm.attention_scores import STRIDE, by_token, copied_shares, document_scores, mixed, score_texts, train
 
 
 def split(text):
@@ -50,14 +51,42 @@ def test_probabilities_add_up_and_ignore_what_follows():
     subwords[texts[1:] - 1] = 300
     model = train(subwords, texts, counts, np.arange(301) % 2 == 0, steps=20, size=256)
     place = 3 * STRIDE + 5
-    total, before = 0, model.log_probabilities(subwords, texts)[:place]
+    total, before = 0, model.log_probabilities(subwords, texts)[0][:place]
     for i in range(301):
         other = subwords.copy()
         other[place] = i
-        logs = model.log_probabilities(other, texts)
+        logs = model.log_probabilities(other, texts)[0]
         total += np.exp(logs[place])
         assert np.allclose(logs[:place], before, atol=1e-4)
-    assert total == pytest.approx(1, abs=1e-3) and len(model.bias) == CLASSES
+    assert total == pytest.approx(1, abs=1e-3)
+
+
+def test_probabilities_of_all_words_add_up():
+    # Subwords 0 to 2 open a word, 3 and 4 go on with it, 5 ends a text.
+    rng = np.random.default_rng(2)
+    words = [(a, *rest) for a in range(3) for n in range(6) for rest in itertools.product((3, 4), repeat=n)]
+    sizes = np.array([9.0 ** -len(w) for w in words])
+    spoken = [words[i] for i in rng.choice(len(words), 400, p=sizes / sizes.sum())]
+    stream = np.array([*sum(spoken, ()), 5], np.int32)
+    model = train(stream, np.array([0, len(stream)]), np.bincount(stream), np.array([1, 1, 1, 0, 0, 0], bool), steps=30, size=256)
+    for before in ([], spoken[:1], spoken[:30]):
+        total = 0
+        for word in [*words, ()]:
+            tokens = [*before, *([word] if word else []), (5,)]
+            text, begin = np.array(sum(tokens, ()), np.int32), np.cumsum([0, *map(len, tokens)])
+            total += np.exp(by_token(*model.log_probabilities(text, begin[[0, -1]]), begin[[0, -1]], begin[:-1])[len(before)])
+        assert 0.99 < total < 1.0001  # longer words than these have the rest
+
+
+def test_repeated_and_null_ids_are_scored_alike(spark, monkeypatch):
+    rows = [(1, "red green blue"), (1, "blue blue white"), (1, "red green blue"), (None, "green white"), (2, "green white"), (3, "red green blue")]
+    docs, vocabulary = spark.createDataFrame(rows, "doc_id long, text string"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    found = []
+    for common in (1 << 17, 1):
+        monkeypatch.setattr(attention_scores, "COMMON", common)
+        found.append(sorted((r.doc_id or 0, r.n_tokens, r.n_known, round(r.base_score, 9), round(r.score, 5)) for r in score_texts(docs, docs, vocabulary).collect()))
+    assert found[0] == found[1] and len(found[0]) == 6 and all(r[1] == r[2] for r in found[0])
+    assert {r[1:] for r in found[0] if r[0] == 0} == {r[1:] for r in found[0] if r[0] == 2}
 
 
 def test_copied_words_count_only_what_came_before():

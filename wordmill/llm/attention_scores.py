@@ -25,10 +25,13 @@ import base64
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,7 +41,11 @@ from wordmill.session import store
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 STRIDE = 16
 WIDTH = 8
-CLASSES = 256
+#: The next subword's class is predicted as one of ``GROUPS`` groups and one of as many classes in it.
+GROUPS = 16
+CLASSES = GROUPS ** 2
+#: The class of a text's end, the last of those that may follow a whole word.
+END = CLASSES // 2 - 1
 #: Texts of the first fit at most, a random choice by id.
 SAMPLE = 1500
 #: Subwords that are learned from at once.
@@ -49,9 +56,10 @@ PRIOR = 8
 COMMON = 1 << 17
 
 
-def read_ranks(path: str) -> dict[bytes, int]:
-    with open(path, "rb") as lines:
-        return {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
+#: Words at least whose subwords a worker keeps before it forgets them all.
+KEPT = 1 << 19
+#: How far back each place of two rows lies from each place of the second.
+BACK = STRIDE + np.arange(STRIDE)[:, None] - np.arange(2 * STRIDE)
 
 
 class Subwords:
@@ -62,12 +70,30 @@ class Subwords:
         self.end = max(ranks.values()) + 1
         self.opening = np.zeros(self.end + 1, bool)
         self.opening[[i for subword, i in ranks.items() if subword.startswith(b" ")]] = True
+        self.forget()
+
+    def forget(self) -> None:
+        """Words that were cut before are kept: their hashes in ascending order, and where their ids begin and how many they have."""
+        self.words, self.begin, self.sizes = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.ids = np.zeros(0, np.int32)
 
     def cut(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the given words one after another, and how many each has."""
         text = data.tobytes()
         ids = [self.encoding.encode_ordinary(" " + text[s:e].decode("utf-8", "replace")) for s, e in zip(starts, ends)]
-        return np.array([i for word in ids for i in word], np.int32), np.array([len(i) for i in ids], np.int64)
+        return np.fromiter(chain.from_iterable(ids), np.int32), np.fromiter(map(len, ids), np.int64, len(ids))
+
+    def find(self, words: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Where each of the different ``words`` is among those kept; new ones are cut and added."""
+        if len(self.words) > KEPT:
+            self.forget()
+        at = np.searchsorted(self.words, words)
+        new = np.append(self.words, ~words[-1:])[at] != words if len(words) else np.zeros(0, bool)
+        ids, sizes = self.cut(data, starts[new], ends[new])
+        at = at[new]
+        self.begin = np.insert(self.begin, at, len(self.ids) + np.cumsum(sizes) - sizes)
+        self.sizes, self.words, self.ids = np.insert(self.sizes, at, sizes), np.insert(self.words, at, words[new]), np.append(self.ids, ids)
+        return np.searchsorted(self.words, words)
 
     def stream(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """All subwords, an end after each text, and where texts begin; then the words' hashes, an end's being 0, and where they begin."""
@@ -75,17 +101,16 @@ class Subwords:
         starts, ends = word_bounds(data, offsets)
         hashes = hash_spans(data, starts, ends)
         first = np.searchsorted(starts, offsets)
-        _, one, which = np.unique(hashes, return_index=True, return_inverse=True)
-        ids, sizes = self.cut(data, starts[one], ends[one])
-        begin = np.cumsum(sizes) - sizes
-        n = sizes[which]
+        words, one, which = np.unique(hashes, return_index=True, return_inverse=True)
+        which = self.find(words, data, starts[one], ends[one])[which]
+        n = self.sizes[which]
         total = np.concatenate([[0], np.cumsum(n)])
-        at = np.arange(total[-1]) - np.repeat(total[:-1], n) + np.repeat(begin[which], n)
+        at = np.arange(total[-1]) + np.repeat(self.begin[which] - total[:-1], n)
         texts = total[first] + np.arange(len(first))
         out = np.full(texts[-1], self.end, np.int32)
         inner = np.ones(len(out), bool)
         inner[texts[1:] - 1] = False
-        out[inner] = ids[at]
+        out[inner] = self.ids[at]
         ends = np.zeros(len(hashes) + len(first) - 1, bool)
         ends[first[1:] + np.arange(len(first) - 1)] = True
         tokens = np.zeros(len(ends), np.uint64)
@@ -95,95 +120,131 @@ class Subwords:
         return out, texts, tokens, np.cumsum(sizes) - sizes
 
 
+@lru_cache(maxsize=1)
+def load_subwords(vocabulary: bytes) -> Subwords:
+    """The subwords of a .tiktoken file; a worker reads it once for all its tasks."""
+    return Subwords({base64.b64decode(a): int(b) for a, b in map(bytes.split, vocabulary.splitlines())})
+
+
 @dataclass
 class Model:
     classes: np.ndarray  # class of each subword
     within: np.ndarray  # log-probability of each subword in its class
-    table: np.ndarray  # of each class as input: query, key and value
+    table: list[np.ndarray]  # of each class as input: query, key and value
     nearness: np.ndarray  # attention to a subword by its distance
-    out: np.ndarray
-    bias: np.ndarray
+    group: np.ndarray  # from what was seen to the group of the next class
+    member: np.ndarray  # for each group, from what was seen to the class in it
+    group_prior: np.ndarray  # what the last subword says by itself, as logarithms
+    member_prior: np.ndarray
     mix: tuple[float, float, float] = (0.0, 0.0, 1.0)  # weights of shares of the corpus, of the text so far, and of subwords
 
-    def by_token(self, subwords: np.ndarray, texts: np.ndarray, begin: np.ndarray) -> np.ndarray:
-        """Natural logarithm of the probability of each word and end, from its subwords; whole texts, some 50,000 subwords at a time."""
-        logs, text = np.empty(len(subwords)), 0
-        while text < len(texts) - 1:
-            to = max(text + 1, int(np.searchsorted(texts, texts[text] + 50_000, "right")) - 1)
-            logs[texts[text]:texts[to]] = self.log_probabilities(subwords[texts[text]:texts[to]], texts[text:to + 1] - texts[text])
-            text = to
-        return np.add.reduceat(logs, begin) if len(begin) else logs
-
-    def attend(self, given: np.ndarray, text: np.ndarray):
-        """Attention of every place to those up to ``2 * STRIDE - 1`` before it in its text, itself included."""
-        rows = -(-len(given) // STRIDE)
-        pad = lambda x, fill: np.concatenate([np.full(STRIDE, fill, x.dtype), x, np.full(rows * STRIDE - len(x), fill, x.dtype)]).reshape(rows + 1, STRIDE)
-        given, text = pad(given, 0), pad(text, -1)
-        window = lambda x: np.concatenate([x[:-1], x[1:]], 1)
-        query, (key, value) = self.table[0][given[1:]], (self.table[i][window(given)] for i in (1, 2))
-        back = STRIDE + np.arange(STRIDE)[:, None] - np.arange(2 * STRIDE)
-        weights = query @ key.transpose(0, 2, 1) + np.where(back >= 0, self.nearness[np.maximum(back, 0)], -np.inf).astype(np.float32)
-        weights[text[1:, :, None] != window(text)[:, None, :]] = -np.inf
-        weights = np.exp(weights - weights.max(2, keepdims=True))
-        weights /= weights.sum(2, keepdims=True)
-        return given, query, key, value, weights, back
-
-    def log_probabilities(self, subwords: np.ndarray, texts: np.ndarray) -> np.ndarray:
-        """Natural logarithm of the probability of each subword, given those before it in its text."""
+    def values(self) -> list[np.ndarray]:
+        """What is learned by gradient steps."""
+        return [*self.table, self.nearness, self.group, self.member]
+
+    def look_back(self, held: np.ndarray, text: np.ndarray):
+        """Query, keys, values and attention of places in rows of ``STRIDE``, to those in their row and the one before, in their text."""
+        window, own = np.concatenate([held[:-1], held[1:]], 1), np.concatenate([text[:-1], text[1:]], 1)
+        query, key, value = self.table[0].take(held[1:], 0), self.table[1].take(window, 0), self.table[2].take(window, 0)
+        weights = query @ key.transpose(0, 2, 1)
+        np.exp(weights, out=weights)  # the tables' values are small, so nothing overflows
+        weights *= np.where(BACK >= 0, np.exp(self.nearness[np.maximum(BACK, 0)]), 0).astype(np.float32)
+        several = np.flatnonzero((own[:, 0] != own[:, -1]) | (own[:, STRIDE] != own[:, -1]))  # texts are in order
+        weights[several] *= own[several, STRIDE:, None] == own[several, None]
+        weights /= (weights.reshape(-1, 2 * STRIDE) @ np.ones(2 * STRIDE, np.float32)).reshape(-1, STRIDE, 1)
+        return query, key, value, weights
+
+    def predict(self, seen: np.ndarray, given: np.ndarray, target: np.ndarray, learn: bool = False):
+        """Log-probability of each class ``target``, and of a word or text ending before it; if asked, also the slopes of the loss."""
+        n, order = len(target), np.argsort((target // GROUPS).astype(np.uint8), kind="stable")
+        seen, given, target = seen.take(order, 0), given.take(order), target.take(order)
+        group, own = np.divmod(target, GROUPS)
+        ends = np.searchsorted(group, np.arange(GROUPS + 1))
+        places = [(g, slice(ends[g], ends[g + 1])) for g in np.flatnonzero(np.diff(ends))]
+        groups, members = seen @ self.group, self.member_prior.reshape(-1, GROUPS).take(group * CLASSES + given, 0)
+        groups += self.group_prior.take(given, 0)
+        for g, at in places:
+            members[at] += seen[at] @ self.member[g]
+        rows = np.arange(n) * GROUPS
+        chosen = groups.ravel().take(rows + group) + members.ravel().take(rows + own)
+        np.exp(groups, out=groups)
+        np.exp(members, out=members)
+        one = np.ones(GROUPS, np.float32)
+        total, in_group, opening = groups @ one, members @ one, groups[:, :GROUPS // 2] @ one[:GROUPS // 2]
+        logs, opens = np.empty(n, np.float32), np.empty(n, np.float32)
+        logs[order], opens[order] = chosen - np.log(total * in_group), np.log(opening / total)
+        if not learn:
+            return logs, opens
+        groups /= total[:, None]
+        members /= in_group[:, None]
+        groups.ravel()[rows + group] -= 1
+        members.ravel()[rows + own] -= 1
+        slopes, d_member = groups @ self.group.T, np.zeros_like(self.member)
+        for g, at in places:
+            slopes[at] += members[at] @ self.member[g].T
+            d_member[g] = seen[at].T @ members[at]
+        d_seen = np.empty_like(slopes)
+        d_seen[order] = slopes
+        return logs, opens, d_seen, seen.T @ groups, d_member
+
+    def log_probabilities(self, subwords: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Natural logarithm of the probability of each subword, given those before it in its text, and of any that opens a word or ends the text."""
         target = self.classes[subwords]
-        given = np.concatenate([target[:1], target[:-1]])
-        given[texts[:-1]] = self.classes[-1]  # an end comes before every text
-        n, rows = len(target), -(-len(target) // STRIDE)
-        text = np.repeat(np.arange(len(texts) - 1), np.diff(texts))
-        held = np.concatenate([np.zeros(STRIDE, np.int64), given, np.zeros(rows * STRIDE - n, np.int64)]).reshape(-1, STRIDE)
-        text = np.concatenate([np.full(STRIDE, -1), text, np.full(rows * STRIDE - n, -1)]).reshape(-1, STRIDE)
-        back = STRIDE + np.arange(STRIDE)[:, None] - np.arange(2 * STRIDE)
-        decay = np.where(back >= 0, np.exp(self.nearness[np.maximum(back, 0)]), 0).astype(np.float32)
-        prior, logs = self.table[3] + self.bias, np.empty(rows * STRIDE)
-        target = np.concatenate([target, np.zeros(rows * STRIDE - n, np.int64)])
-        for at in range(0, rows, 256):  # small enough for the processor's cache
-            to = min(at + 256, rows)
-            window, own = np.concatenate([held[at:to], held[at + 1:to + 1]], 1), np.concatenate([text[at:to], text[at + 1:to + 1]], 1)
-            weights = self.table[0][held[at + 1:to + 1]] @ self.table[1][window].transpose(0, 2, 1)
-            np.exp(weights, out=weights)  # the tables' values are small, so nothing overflows
-            weights *= decay
-            several = np.flatnonzero((own != own[:, -1:]).any(1))
-            weights[several] *= own[several, STRIDE:, None] == own[several, None]
-            seen = (weights @ self.table[2][window] / weights.sum(2, keepdims=True)).reshape(-1, WIDTH)
-            scores = seen @ self.out
-            scores += prior[held[at + 1:to + 1].ravel()]
-            places = slice(at * STRIDE, to * STRIDE)
-            chosen = scores[np.arange(len(scores)), target[places]]
-            np.exp(scores, out=scores)
-            logs[places] = chosen - np.log(scores.sum(1))
-        return logs[:n] + self.within[subwords]
+        given = given_classes(target, texts)
+        held, text = in_rows(given, 0), in_rows(np.repeat(np.arange(len(texts) - 1), np.diff(texts)), -1)
+        logs, opens = np.empty(len(target), np.float32), np.empty(len(target), np.float32)
+        for at in range(0, len(held) - 1, 256):  # small enough for the processor's cache
+            _, _, value, weights = self.look_back(held[at:at + 257], text[at:at + 257])
+            places = slice(at * STRIDE, (at + 256) * STRIDE)
+            seen = (weights @ value).reshape(-1, WIDTH)[:len(target[places])]
+            logs[places], opens[places] = self.predict(seen, given[places], target[places])
+        return logs + self.within[subwords], opens
+
+
+def in_rows(x: np.ndarray, fill: int) -> np.ndarray:
+    """Rows of ``STRIDE`` places, after one that is filled."""
+    return np.concatenate([np.full(STRIDE, fill), x, np.full(-len(x) % STRIDE, fill)]).reshape(-1, STRIDE)
+
+
+def by_token(logs: np.ndarray, opens: np.ndarray, texts: np.ndarray, begin: np.ndarray) -> np.ndarray:
+    """Natural logarithm of the probability of each word and end, from its subwords.
+
+    A word is its subwords and then no more of them, that is, one that opens the next
+    word or ends the text; and it comes where a word or end must come.
+    """
+    if not len(begin):
+        return np.zeros(0)
+    here = opens[begin].astype(float)
+    after = np.append(here[1:], 0)
+    after[np.searchsorted(begin, texts[1:]) - 1] = 0  # nothing follows an end
+    return np.add.reduceat(logs.astype(float), begin) - here + after
 
 
 def classify(counts: np.ndarray, opening: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Class of each subword, its log-share in the class, and the classes' log-shares.
+    """Class of each subword, its log-share in the class, and the classes' shares.
 
-    ``opening`` marks subwords that start a word, which share no class with others.
-    The last subword is a text's end.
+    ``opening`` marks subwords that start a word; they have the first half of the classes,
+    and so has the end of a text, the last subword. In each half, frequent subwords are
+    classes of their own and the others share classes by frequency.
     """
     smooth = counts + 0.01
     order = np.argsort(-smooth[:-1], kind="stable")
-    groups = CLASSES // 8
-    single = CLASSES - 1 - 2 * groups
     classes = np.empty(len(counts), np.int64)
-    classes[order[:single]] = np.arange(single)
-    for kind in (0, 1):
-        rest = order[single:][opening[order[single:]] == kind]
+    for kind, first, room in ((1, 0, END), (0, END + 1, CLASSES // 2)):
+        mine, single = order[opening[order] == kind], room * 3 // 4
+        classes[mine[:single]] = first + np.arange(len(mine[:single]))
+        rest = mine[single:]
         upto = np.cumsum(smooth[rest])
-        classes[rest] = single + kind * groups + np.minimum(upto / upto[-1:] * groups, groups - 1).astype(int)
-    classes[-1] = CLASSES - 1
+        classes[rest] = first + single + np.minimum(upto / upto[-1:] * (room - single), room - single - 1).astype(int)
+    classes[-1] = END
     total = np.bincount(classes, smooth, CLASSES) + 1e-9
-    return classes, np.log(smooth / total[classes]).astype(np.float32), np.log(total / total.sum()).astype(np.float32)
+    return classes, np.log(smooth / total[classes]).astype(np.float32), total / total.sum()
 
 
 def given_classes(target: np.ndarray, texts: np.ndarray) -> np.ndarray:
     """The class before each place; an end comes before every text."""
     given = np.concatenate([target[:1], target[:-1]])
-    given[texts[:-1]] = CLASSES - 1
+    given[texts[:-1]] = END
     return given
 
 
@@ -194,47 +255,38 @@ def count_pairs(target: np.ndarray, texts: np.ndarray) -> np.ndarray:
 
 def untrained(counts: np.ndarray, opening: np.ndarray, pairs: np.ndarray) -> Model:
     """A model that knows how often subwords occur and classes follow each other, and attends to nothing yet."""
-    classes, within, bias = classify(counts, opening)
+    classes, within, shares = classify(counts, opening)
     rng = np.random.default_rng(5)
     small = lambda *shape: rng.normal(0, 0.1, shape).astype(np.float32)
     pairs = pairs.reshape(CLASSES, CLASSES)
-    # The fourth table adds what the last subword says by itself.
-    follows = np.log((pairs + PRIOR * np.exp(bias)) / (pairs.sum(1, keepdims=True) + PRIOR)) - bias
-    return Model(classes, within, [small(CLASSES, WIDTH), small(CLASSES, WIDTH), small(CLASSES, WIDTH), follows.astype(np.float32)], np.zeros(2 * STRIDE, np.float32), small(WIDTH, CLASSES), bias)
+    follows = ((pairs + PRIOR * shares) / (pairs.sum(1, keepdims=True) + PRIOR)).reshape(CLASSES, GROUPS, GROUPS)
+    groups = follows.sum(2)
+    return Model(classes, within, [small(CLASSES, WIDTH) for _ in range(3)], np.zeros(2 * STRIDE, np.float32), small(WIDTH, GROUPS), small(GROUPS, WIDTH, GROUPS),
+                 np.log(groups).astype(np.float32), np.log(follows / groups[:, :, None]).astype(np.float32).transpose(1, 0, 2).copy())
 
 
 class Learner:
     """Fits a model's attention by gradient steps (Adam)."""
 
     def __init__(self, model: Model):
-        self.model, self.steps = model, 0
-        self.values = [*model.table[:3], model.nearness, model.out, model.bias]
+        self.model, self.steps, self.values = model, 0, model.values()
         self.mean, self.square = [np.zeros_like(v) for v in self.values], [np.zeros_like(v) for v in self.values]
 
-    def learn(self, goal: np.ndarray, own: np.ndarray, text: np.ndarray, rate: float) -> np.ndarray:
-        """One step on the classes ``goal`` that come after ``own``; returns their log-probabilities before it."""
-        model, n = self.model, len(goal)
-        held, query, key, value, weights, back = model.attend(own, text)
+    def learn(self, goal: np.ndarray, given: np.ndarray, text: np.ndarray, rate: float) -> tuple[np.ndarray, np.ndarray]:
+        """One step on the classes ``goal`` that come after ``given``; returns what ``predict`` does, before it."""
+        held = in_rows(given, 0)
+        query, key, value, weights = self.model.look_back(held, in_rows(text, -1))
         seen = weights @ value
-        flat = seen.reshape(-1, WIDTH)[:n]
-        one = np.ones((max(n, CLASSES), 1), np.float32)
-        scores = flat @ model.out
-        scores += (model.table[3] + model.bias)[own]
-        chosen = scores[np.arange(n), goal]
-        np.exp(scores, out=scores)  # the tables' values are small, so nothing overflows
-        sums = scores @ np.concatenate([model.out.T, one[:CLASSES]], 1)
-        total = sums[:, -1:]
+        logs, opens, d_flat, d_group, d_member = self.model.predict(seen.reshape(-1, WIDTH)[:len(goal)], given, goal, learn=True)
         d_seen = np.zeros((seen.shape[0] * STRIDE, WIDTH), np.float32)
-        d_seen[:n] = (sums[:, :-1] / total - model.out.T[goal]) / n
-        inputs = np.concatenate([flat, one[:n]], 1)
+        d_seen[:len(goal)] = d_flat
         d_seen = d_seen.reshape(seen.shape)
         d_weights = d_seen @ value.transpose(0, 2, 1)
-        d_scores = weights * (d_weights - (weights * d_weights).sum(2, keepdims=True))
+        d_scores = weights * (d_weights - (d_seen * seen).sum(2, keepdims=True))
 
         def by_class(slopes: np.ndarray, classes: np.ndarray) -> np.ndarray:
-            width = slopes.shape[-1]
-            at = classes.reshape(-1, 1) * width + np.arange(width)
-            return np.bincount(at.ravel(), slopes.ravel(), CLASSES * width).reshape(CLASSES, width)
+            at = classes.reshape(-1, 1) * WIDTH + np.arange(WIDTH)
+            return np.bincount(at.ravel(), slopes.ravel(), CLASSES * WIDTH).reshape(CLASSES, WIDTH)
 
         def by_window(slopes: np.ndarray) -> np.ndarray:
             both = np.zeros((len(held), STRIDE, WIDTH), np.float32)  # a place is in the windows of two rows
@@ -242,15 +294,15 @@ class Learner:
             both[1:] += slopes[:, STRIDE:]
             return by_class(both, held)
 
-        d_out = ((inputs / total).T @ scores - by_class(inputs, goal).T) / n
-        near = np.bincount(np.maximum(back, 0).ravel(), np.where(back >= 0, d_scores.sum(0), 0).ravel(), 2 * STRIDE)
-        slopes = [by_class(d_scores @ key, held[1:]), by_window(d_scores.transpose(0, 2, 1) @ query), by_window(weights.transpose(0, 2, 1) @ d_seen), near, d_out[:-1], d_out[-1]]
+        near = np.bincount(np.maximum(BACK, 0).ravel(), np.where(BACK >= 0, d_scores.sum(0), 0).ravel(), 2 * STRIDE)
+        slopes = [by_class(d_scores @ key, held[1:]), by_window(d_scores.transpose(0, 2, 1) @ query), by_window(weights.transpose(0, 2, 1) @ d_seen), near, d_group, d_member]
         self.steps += 1
         for v, s, m, q in zip(self.values, slopes, self.mean, self.square):
+            s = s / len(goal)
             m += 0.1 * (s - m)
             q += 0.01 * (s * s - q)
             v -= (rate * (m / (1 - 0.9 ** self.steps)) / (np.sqrt(q / (1 - 0.99 ** self.steps)) + 1e-6)).astype(np.float32)
-        return chosen - np.log(total[:, 0])
+        return logs, opens
 
 
 def train(subwords: np.ndarray, texts: np.ndarray, counts: np.ndarray, opening: np.ndarray, steps: int = 800, size: int = STRETCH, rate: float = 0.02, pairs: np.ndarray | None = None) -> Model:
@@ -278,9 +330,9 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([pa.array(hashes.view(np.int64)), words, pa.array(n)], ["word", "bytes", "n"])
 
 
-def _count_subwords(ranks: dict[bytes, int]):
+def _count_subwords(vocabulary: bytes):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        subwords = Subwords(ranks)
+        subwords = load_subwords(vocabulary)
         total = np.zeros(subwords.end)
         for batch in batches:
             words = batch.column("bytes").to_pylist()
@@ -292,9 +344,9 @@ def _count_subwords(ranks: dict[bytes, int]):
     return count
 
 
-def _count_pairs(ranks: dict[bytes, int], classes: np.ndarray):
+def _count_pairs(vocabulary: bytes, classes: np.ndarray):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        subwords, total = Subwords(ranks), np.zeros(CLASSES ** 2, np.int64)
+        subwords, total = load_subwords(vocabulary), np.zeros(CLASSES ** 2, np.int64)
         for batch in batches:
             for _, data, offsets in text_slices(batch):
                 ids, texts, _, _ = subwords.stream(data, offsets)
@@ -359,19 +411,20 @@ def _list_of(**columns: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array([0, len(structs)], pa.int32()), structs)
 
 
-def _learn(ranks: dict[bytes, int], model: Model, known: Common, rate: float = 0.002):
+def _learn(vocabulary: bytes, model: Model, known: Common, rate: float = 0.002):
     """Learn from all texts of a task: how many words have which levels, with the share still open for words not in ``known``, and at last the weights times the subwords."""
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["cells", "rare", "subwords", "weights"]
-        mine = replace(model, table=[t.copy() for t in model.table], nearness=model.nearness.copy(), out=model.out.copy(), bias=model.bias.copy())
-        subwords, learner, seen = Subwords(ranks), Learner(mine), 0
+        mine = replace(model, table=[t.copy() for t in model.table], nearness=model.nearness.copy(), group=model.group.copy(), member=model.member.copy())
+        subwords, learner, seen = load_subwords(vocabulary), Learner(mine), 0
         for batch in batches:
             for _, data, offsets in text_slices(batch):
                 ids, texts, tokens, begin = subwords.stream(data, offsets)
                 target = mine.classes[ids]
                 given, text = given_classes(target, texts), np.repeat(np.arange(len(texts) - 1), np.diff(texts))
-                logs = [learner.learn(target[at:at + STRETCH], given[at:at + STRETCH], text[at:at + STRETCH], rate * min(1, len(target[at:at + STRETCH]) / STRETCH)) for at in range(0, len(ids), STRETCH)]
-                logs = np.add.reduceat(np.concatenate(logs).astype(float) + mine.within[ids], begin)
+                found = [learner.learn(target[at:at + STRETCH], given[at:at + STRETCH], text[at:at + STRETCH], rate * min(1, len(target[at:at + STRETCH]) / STRETCH)) for at in range(0, len(ids), STRETCH)]
+                logs, opens = (np.concatenate(x) for x in zip(*found))
+                logs = by_token(logs + mine.within[ids], opens, texts, begin)
                 seen += len(ids)
                 n, common = known.counts(tokens)
                 copied, opening = copied_shares(tokens, np.searchsorted(begin, texts))
@@ -387,30 +440,30 @@ def _learn(ranks: dict[bytes, int], model: Model, known: Common, rate: float = 0
     return learn
 
 
-def learn_from_all(texts: DataFrame, counted: DataFrame, ranks: dict[bytes, int], model: Model, known: Common) -> Model:
+def learn_from_all(texts: DataFrame, counted: DataFrame, vocabulary: bytes, model: Model, known: Common) -> Model:
     """``model`` after every text has been learned from, once."""
-    learned = store(texts.select("text").mapInArrow(_learn(ranks, model, known), "cells array<struct<cell: long, n: long>>, rare array<struct<word: long, cell: long>>, subwords long, weights array<double>"))
+    learned = store(texts.select("text").mapInArrow(_learn(vocabulary, model, known), "cells array<struct<cell: long, n: long>>, rare array<struct<word: long, cell: long>>, subwords long, weights array<double>"))
     subwords = learned.agg(F.sum("subwords")).first()[0]
     if not subwords:
         return model
     sums = learned.select(F.posexplode("weights").alias("at", "weight")).groupBy("at").agg(F.sum("weight").alias("weight")).toArrow().sort_by("at")["weight"].to_numpy()
-    values = [*model.table[:3], model.nearness, model.out, model.bias]
+    values = model.values()
     ends = np.cumsum([v.size for v in values])
-    first, second, third, nearness, out, bias = ((sums[e - v.size:e] / subwords).reshape(v.shape).astype(np.float32) for v, e in zip(values, ends))
+    *table, nearness, group, member = ((sums[e - v.size:e] / subwords).reshape(v.shape).astype(np.float32) for v, e in zip(values, ends))
     share = F.when(F.col("n") > 1, F.greatest(F.lit(1), F.least(F.lit(255), F.floor(4 * (F.log((F.col("n") - 1) / max(known.total - 1, 1)) + 63))))).otherwise(0).cast("long")
     rare = (learned.select(F.inline("rare")).join(counted.select("word", "n"), "word")
             .select((F.shiftleft(share, 16) + F.col("cell")).alias("cell"), F.lit(1).cast("long").alias("n")))
     cells = learned.select(F.inline("cells")).unionByName(rare).groupBy("cell").agg(F.sum("n").alias("n")).toArrow()  # levels, however many words
-    return replace(model, table=[first, second, third, model.table[3]], nearness=nearness, out=out, bias=bias, mix=mixing_weights(cells["cell"].to_numpy(), cells["n"].to_numpy()))
+    return replace(model, table=table, nearness=nearness, group=group, member=member, mix=mixing_weights(cells["cell"].to_numpy(), cells["n"].to_numpy()))
 
 
-def _score(ranks: dict[bytes, int], model: Model, known: Common, unit: float):
+def _score(vocabulary: bytes, model: Model, known: Common, unit: float):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        subwords = Subwords(ranks)
+        subwords, row = load_subwords(vocabulary), TaskContext.get().partitionId() << 33
         for batch in batches:
             for rows, data, offsets in text_slices(batch):
                 ids, texts, tokens, begin = subwords.stream(data, offsets)
-                logs = model.by_token(ids, texts, begin)
+                logs = by_token(*model.log_probabilities(ids, texts), texts, begin)
                 n, common = known.counts(tokens)
                 first = np.searchsorted(begin, texts)
                 copied, opening = copied_shares(tokens, first)
@@ -420,28 +473,30 @@ def _score(ranks: dict[bytes, int], model: Model, known: Common, unit: float):
                 rest = mixed(model.mix, np.zeros((~common).sum()), copied[~common], np.zeros((~common).sum(), bool), logs[~common])
                 rare = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(~common)])[first].astype(np.int32)),
                                                 pa.StructArray.from_arrays([pa.array(tokens[~common].view(np.int64)), pa.array(rest)], ["word", "rest"]))
-                yield pa.record_batch([rows.column("doc_id"), pa.array(np.diff(first)), pa.array(sums(n > 0)), pa.array(sums(np.log10(n + 1) - unit)), pa.array(sums(score)), rare],
-                                      ["doc_id", "n_tokens", "n_known", "base_score", "score", "rare"])
+                row += len(rows)
+                yield pa.record_batch([pa.array(np.arange(row - len(rows), row)), rows.column("doc_id"), pa.array(np.diff(first)), pa.array(sums(n > 0)), pa.array(sums(np.log10(n + 1) - unit)), pa.array(sums(score)), rare],
+                                      ["row", "doc_id", "n_tokens", "n_known", "base_score", "score", "rare"])
     return score
 
 
-def score_texts(docs: DataFrame, training: DataFrame, vocabulary: str) -> DataFrame:
+def score_texts(docs: DataFrame, training: DataFrame, vocabulary_path: str) -> DataFrame:
     """``(doc_id, n_tokens, n_known, train_tokens, base_score, score)`` for ``docs (doc_id, text)``.
 
     ``score`` is the model's log10 probability of the whole text and its end;
     ``base_score`` that of independent words with one added to each count in
-    ``training``.  ``vocabulary`` is the path of a .tiktoken file on the driver.  Null
+    ``training``.  ``vocabulary_path`` is that of a .tiktoken file on the driver.  Null
     counts as empty: a text of nothing but its end.  Ids should be unique; repeated
     rows are scored each.  Other columns are ignored.
     """
-    spark, ranks = docs.sparkSession, read_ranks(vocabulary)
+    with open(vocabulary_path, "rb") as file:
+        vocabulary = file.read()
     texts = training.select(F.col("doc_id").cast("long"), "text")
     counted = store(texts.select("text").mapInArrow(_count_words, "word long, bytes binary, n long").groupBy("word").agg(F.min("bytes").alias("bytes"), F.sum("n").alias("n")))
     n_texts = texts.count()
     about = counted.agg(F.count("*").alias("v"), F.coalesce(F.sum("n"), F.lit(0)).alias("n")).first()
     n_train, distinct = about.n + n_texts, about.v + (n_texts > 0)
-    end = max(ranks.values()) + 1
-    ids = counted.mapInArrow(_count_subwords(ranks), "id int, n double").groupBy("id").agg(F.sum("n").alias("n")).toArrow()  # at most the vocabulary
+    end = load_subwords(vocabulary).end
+    ids = counted.mapInArrow(_count_subwords(vocabulary), "id int, n double").groupBy("id").agg(F.sum("n").alias("n")).toArrow()  # at most the vocabulary
     counts = np.zeros(end + 1)
     counts[ids["id"].to_numpy()] = ids["n"].to_numpy()
     counts[end] = n_texts
@@ -452,24 +507,24 @@ def score_texts(docs: DataFrame, training: DataFrame, vocabulary: str) -> DataFr
     order = np.argsort(words)
     known = Common(words[order], n[order], max(n_train, 1))
 
-    subwords = Subwords(ranks)
+    subwords = load_subwords(vocabulary)
     parts = [subwords.stream(d, o) for b in sample.to_batches() for _, d, o in text_slices(b)]
     starts = np.cumsum([0, *[len(p[0]) for p in parts]])
     stream = np.concatenate([p[0] for p in parts]) if parts else np.zeros(0, np.int64)
     begins = np.concatenate([*[p[1][:-1] + s for p, s in zip(parts, starts)], starts[-1:]]).astype(np.int64)
-    follow = texts.select("text").mapInArrow(_count_pairs(ranks, classify(counts, subwords.opening)[0]), "pair int, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    follow = texts.select("text").mapInArrow(_count_pairs(vocabulary, classify(counts, subwords.opening)[0]), "pair int, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
     pairs = np.zeros(CLASSES ** 2)
     pairs[follow["pair"].to_numpy()] = follow["n"].to_numpy()
-    model = learn_from_all(texts, counted, ranks, train(stream, begins, counts, subwords.opening, pairs=pairs), known)
+    model = learn_from_all(texts, counted, vocabulary, train(stream, begins, counts, subwords.opening, pairs=pairs), known)
 
     unit = float(np.log10(n_train + distinct + 1))
     scored = store(docs.select(F.col("doc_id").cast("long"), "text")
-                   .mapInArrow(_score(ranks, model, known, unit), "doc_id long, n_tokens long, n_known long, base_score double, score double, rare array<struct<word: long, rest: double>>"))
+                   .mapInArrow(_score(vocabulary, model, known, unit), "row long, doc_id long, n_tokens long, n_known long, base_score double, score double, rare array<struct<word: long, rest: double>>"))
     share = F.log(F.col("n") * (model.mix[0] / known.total))
     whole = F.greatest(share, "rest") + F.log1p(F.exp(-F.abs(share - F.col("rest"))))
-    rare = (scored.select("doc_id", F.inline("rare")).join(counted.select("word", "n"), "word")
-            .groupBy("doc_id").agg(F.count("*").alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("gain"), F.sum((whole - F.col("rest")) / float(np.log(10))).alias("shared")))
-    return (scored.drop("rare").join(rare, "doc_id", "left")
+    rare = (scored.select("row", F.inline("rare")).join(counted.select("word", "n"), "word")
+            .groupBy("row").agg(F.count("*").alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("gain"), F.sum((whole - F.col("rest")) / float(np.log(10))).alias("shared")))
+    return (scored.drop("rare").join(rare, "row", "left")
             .select("doc_id", "n_tokens", (F.col("n_known") + F.coalesce("more", F.lit(0))).alias("n_known"), F.lit(n_train).cast("long").alias("train_tokens"),
                     (F.col("base_score") + F.coalesce("gain", F.lit(0.0))).alias("base_score"),
                     (F.col("score") + F.coalesce("shared", F.lit(0.0))).alias("score")))
