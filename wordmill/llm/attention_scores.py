@@ -48,14 +48,16 @@ CLASSES = GROUPS ** 2
 END = CLASSES // 2 - 1
 #: Texts of the first fit at most, a random choice by id.
 SAMPLE = 1500
-#: Subwords that are learned from at once.
-STRETCH = 4096
+#: Subwords that are learned from at once. Larger products would be split over threads, which cost more than they gain.
+STRETCH = 2048
 #: Pseudo-counts by which a class that is rarely seen follows the classes' shares.
 PRIOR = 8
 #: So many of the most frequent words are counted where the texts are; the counts of the others come by a join.
 COMMON = 1 << 17
 
 
+#: Rows of places that are scored at once.
+ROWS = STRETCH // STRIDE
 #: Words at least whose subwords a worker keeps before it forgets them all.
 KEPT = 1 << 19
 #: How far back each place of two rows lies from each place of the second.
@@ -193,9 +195,9 @@ class Model:
         given = given_classes(target, texts)
         held, text = in_rows(given, 0), in_rows(np.repeat(np.arange(len(texts) - 1), np.diff(texts)), -1)
         logs, opens = np.empty(len(target), np.float32), np.empty(len(target), np.float32)
-        for at in range(0, len(held) - 1, 256):  # small enough for the processor's cache
-            _, _, value, weights = self.look_back(held[at:at + 257], text[at:at + 257])
-            places = slice(at * STRIDE, (at + 256) * STRIDE)
+        for at in range(0, len(held) - 1, ROWS):
+            _, _, value, weights = self.look_back(held[at:at + ROWS + 1], text[at:at + ROWS + 1])
+            places = slice(at * STRIDE, (at + ROWS) * STRIDE)
             seen = (weights @ value).reshape(-1, WIDTH)[:len(target[places])]
             logs[places], opens[places] = self.predict(seen, given[places], target[places])
         return logs + self.within[subwords], opens
@@ -281,8 +283,9 @@ class Learner:
         d_seen = np.zeros((seen.shape[0] * STRIDE, WIDTH), np.float32)
         d_seen[:len(goal)] = d_flat
         d_seen = d_seen.reshape(seen.shape)
-        d_weights = d_seen @ value.transpose(0, 2, 1)
-        d_scores = weights * (d_weights - (d_seen * seen).sum(2, keepdims=True))
+        d_scores = d_seen @ value.transpose(0, 2, 1)
+        d_scores -= (d_seen * seen).sum(2, keepdims=True)
+        d_scores *= weights
 
         def by_class(slopes: np.ndarray, classes: np.ndarray) -> np.ndarray:
             at = classes.reshape(-1, 1) * WIDTH + np.arange(WIDTH)
