@@ -15,7 +15,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wordmill.plans import building_blocks, corpus, incremental, index, lateness, learning, runs, textmining, tiers
+from wordmill.plans import building_blocks, corpus, experiment, incremental, index, lateness, learning, runs, taxi, textmining, tiers
 
 Report = Callable[[SparkSession, str], DataFrame]
 
@@ -37,6 +37,7 @@ REPORTS: dict[str, Report] = {
     "duplicate_lines": corpus.duplicate_lines,
     "collection_vocabulary_overlap": corpus.collection_vocabulary_overlap,
     "new_terms_per_day": corpus.new_terms_per_day,
+    "spelling_suggestions": corpus.spelling_suggestions,
     # CSV records and the index.
     "parse_csv_documents": index.parse_csv_documents,
     "parse_csv_multiline": index.parse_csv_multiline,
@@ -48,13 +49,21 @@ REPORTS: dict[str, Report] = {
     "document_frequency": index.document_frequency,
     "longest_posting_lists": index.longest_posting_lists,
     "index_size_by_tier": index.index_size_by_tier,
+    "index_parse_loss": index.index_parse_loss,
+    "related_documents": index.related_documents,
     # Tiers and the listing.
     "build_raw_tiers": tiers.build_raw_tiers,
     "build_csv_tiers": tiers.build_csv_tiers,
     "tier_sizes": tiers.tier_sizes,
+    "tier_experiment": experiment.tier_experiment,
     "shard_listing_check": tiers.shard_listing_check,
     "orphan_objects": tiers.orphan_objects,
+    # Taxi trips.
+    "taxi_zone_hours": taxi.taxi_zone_hours,
+    "taxi_wait_by_zone": taxi.taxi_wait_by_zone,
     # Runs and telemetry.
+    "container_shortages": runs.container_shortages,
+    "stream_progress_report": lateness.stream_progress_report,
     "latest_step_state": runs.latest_step_state,
     "step_durations": runs.step_durations,
     "step_state_history": runs.step_state_history,
