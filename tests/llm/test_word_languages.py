@@ -1,6 +1,8 @@
+from itertools import product
+
 import numpy as np
 
-from wordmill.llm.word_languages import document_languages, fit, identify_languages, label_words, marginals
+from wordmill.llm.word_languages import document_languages, expected_changes, fit, forward_backward, identify_languages, label_words, marginals
 
 
 def test_marginals_equal_enumeration():
@@ -20,6 +22,30 @@ def test_marginals_equal_enumeration():
         assert np.allclose(got[a:b], p / p.sum(1, keepdims=True))
 
 
+def test_changes_equal_the_sum_over_all_sequences():
+    rng = np.random.default_rng(1)
+    scores, changes = rng.normal(size=(5, 3)), rng.normal(size=(3, 3))
+    words, pairs = np.zeros((5, 3)), np.zeros((4, 3, 3))
+    for labels in product(range(3), repeat=5):
+        weight = np.exp(sum(scores[t, x] for t, x in enumerate(labels)) + sum(changes[x, y] for x, y in zip(labels, labels[1:])))
+        for t, x in enumerate(labels):
+            words[t, x] += weight
+        for t, (x, y) in enumerate(zip(labels, labels[1:])):
+            pairs[t, x, y] += weight
+    opening = np.arange(5) == 0
+    assert np.allclose(marginals(scores, opening, changes), words / words.sum(1, keepdims=True))
+    assert np.allclose(expected_changes(*forward_backward(scores, opening, changes), changes), pairs / pairs.sum((1, 2), keepdims=True))
+
+
+def test_rare_languages_and_other_scripts_are_learned(spark):
+    texts = {"en": "the house of the old man and his dog was near the river", "el": "το σπίτι του γέρου και ο σκύλος του ήταν κοντά στο ποτάμι", "ru": "дом старика и его собаки был рядом с рекой"}
+    rows = [(i, texts["en"], "en") for i in range(400)] + [(1000 + i, texts[x], x) for i in range(3) for x in ("el", "ru")]
+    field = fit(spark.createDataFrame(rows, "doc_id long, text string, lang string"), 20)
+    assert field.languages == ["el", "en", "ru"]
+    docs = spark.createDataFrame([(1, "ο σκύλος του σπίτι"), (2, "the dog and the man"), (3, "собаки и дом")], "doc_id long, text string")
+    assert [r.lang_pred for r in identify_languages(docs, field).collect()] == ["el", "en", "ru"]
+
+
 def test_held_out_accuracy_and_code_switching(spark, sf01):
     docs = spark.read.parquet(f"{sf01}/documents.parquet")
     rows = document_languages(spark, sf01).join(docs.select("doc_id", "lang"), "doc_id").where("held_out AND lang IS NOT NULL").collect()

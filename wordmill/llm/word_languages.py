@@ -16,13 +16,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordmill.llm.textarrays import IS_BREAK, LOWER, hash_function, text_slices, word_bounds
 
-#: Labelled texts that the field is trained on at most; a random choice by id.
-SAMPLE = 1000
+#: Labelled texts of each language that the field is trained on at most; a random choice by id.
+SAMPLE = 250
 FEATURES = 1 << 16
 LENGTHS = (1, 2, 3, 4)
 _ROW = 64
@@ -66,8 +66,10 @@ class Features:
         return out
 
 
-def marginals(scores: np.ndarray, opening: np.ndarray, changes: np.ndarray) -> np.ndarray:
-    """Probability of each language at each word; ``opening`` marks the first word of each text.
+def forward_backward(scores: np.ndarray, opening: np.ndarray, changes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What the words before it, each word itself and the words after it say about its language.
+
+    ``opening`` marks the first word of each text.
 
     All texts together are one chain in which an opening word forgets what came
     before.  It is cut into rows that are followed side by side: first as matrices,
@@ -103,10 +105,22 @@ def marginals(scores: np.ndarray, opening: np.ndarray, changes: np.ndarray) -> n
     before = messages(e, new, step)
     last = np.concatenate([new.ravel()[1:], [True]]).reshape(rows, _ROW)  # read backwards, these open a text
     after = messages(e[::-1, ::-1], last[::-1, ::-1], step.T)[::-1, ::-1]
-    p = (before * e * after).reshape(-1, labels)[:n]
+    return tuple(x.reshape(-1, labels)[:n] for x in (before, e, after))
+
+
+def marginals(scores: np.ndarray, opening: np.ndarray, changes: np.ndarray) -> np.ndarray:
+    """Probability of each language at each word; ``opening`` marks the first word of each text."""
+    before, own, after = forward_backward(scores, opening, changes)
+    p = before * own * after
     return p / p.sum(1, keepdims=True)
 
 
+def expected_changes(before: np.ndarray, own: np.ndarray, after: np.ndarray, changes: np.ndarray) -> np.ndarray:
+    """Probability of each pair of languages at each two neighbouring words of one text."""
+    pairs = (before * own)[:-1, :, None] * np.exp(changes) * (own * after)[1:, None, :]
+    return pairs / pairs.sum((1, 2), keepdims=True)
+
+
 def train(texts: list[str], languages: list[str], steps: int = 150, size: int = 8192, rate: float = 0.3) -> Field:
     """Maximise the likelihood of spliced sequences by gradient steps (Adagrad)."""
     names = sorted(set(languages))
@@ -134,10 +148,11 @@ def train(texts: list[str], languages: list[str], steps: int = 150, size: int =
         scores = features.scores(field.weights)
         opening = np.zeros(len(words), bool)
         opening[0] = True
-        p = marginals(scores, opening, field.changes)
-        expected = p[:-1, :, None] * np.exp(field.changes) * p[1:, None, :]  # of neighbours, near enough
-        expected /= expected.sum((1, 2), keepdims=True)
-        slopes = features.gradient((truth - p) / len(words)) * 100, (truth[:-1].T @ truth[1:] - expected.sum(0)) / len(words)
+        messages = forward_backward(scores, opening, field.changes)
+        p = np.prod(messages, 0)
+        p /= p.sum(1, keepdims=True)
+        expected = expected_changes(*messages, field.changes).sum(0)
+        slopes = features.gradient((truth - p) / len(words)) * 100, (truth[:-1].T @ truth[1:] - expected) / len(words)
         for value, slope, total in zip((field.weights, field.changes), slopes, seen):
             total += slope ** 2
             value += rate * slope / np.sqrt(total)
@@ -175,10 +190,14 @@ def _identify(field: Field):
 
 
 def fit(labelled: DataFrame, sample: int = SAMPLE) -> Field:
-    """A field for the languages of ``labelled (doc_id, text, lang)``, from at most ``sample`` of its rows."""
-    rows = (labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"[A-Za-z]")).select("doc_id", "lang")
-            .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample))
-    texts = labelled.select("doc_id", "text", "lang").join(F.broadcast(rows), ["doc_id", "lang"], "left_semi").orderBy("doc_id", "text").toArrow()
+    """A field for the languages of ``labelled (doc_id, text, lang)``, from at most ``sample`` rows of each.
+
+    Rows without a language, an id or a letter teach nothing.
+    """
+    turn = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
+    rows = labelled.where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull() & F.col("text").rlike(r"\p{L}")).select("doc_id", "lang")
+    chosen = F.broadcast(rows.withColumn("turn", turn).where(F.col("turn") <= sample).select("doc_id", "lang"))
+    texts = labelled.where(F.col("text").rlike(r"\p{L}")).select("doc_id", "text", "lang").join(chosen, ["doc_id", "lang"], "left_semi").orderBy("doc_id", "text").toArrow()
     return train(texts["text"].to_pylist(), texts["lang"].to_pylist())
 
 
