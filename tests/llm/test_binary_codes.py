@@ -18,5 +18,17 @@ def test_odd_vectors(spark):
     rows = [(1, a), (2, a), (3, [2.0, 4.0, 6.1]), (4, b), (5, None), (6, []), (7, [0.0] * 3), (8, [1.0, None, 2.0]), (9, [float("nan"), 1.0, 2.0]), (10, [float("inf"), 1.0, 1.0]), (11, [1.0]), (None, a), (12, [1e300, 2e300, 3e300])]
     docs = spark.createDataFrame(rows, "vec_id long, embedding array<double>").selectExpr("*", "1 AS rep", "2 AS code")
     got = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in near_duplicate_vectors(docs).collect()}
-    assert got == {1: (3, 1, True), 2: (3, 1, False), 3: (3, 1, False), 12: (3, 1, False), **{i: (0, i, True) for i in range(4, 12)}} or got[1][0] == 4
+    assert got == {1: (3, 1, True), 2: (3, 1, False), 3: (3, 1, False), 12: (3, 1, False), **{i: (0, i, True) for i in range(4, 12)}}
     assert near_duplicate_vectors(docs.limit(0)).count() == 0
+
+
+def test_each_length_is_compared_within_itself(spark):
+    rng = np.random.default_rng(5)
+    rows = []
+    for size, count in ((16, 60), (8, 20), (3, 1)):
+        for x in rng.normal(size=(count, size)):
+            rows += [(len(rows), x.tolist()), (len(rows) + 1, (x * 2 + 0.001).tolist())]
+    got = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    x = [np.array(v) / np.linalg.norm(v) for _, v in rows]
+    links = {i: sum(len(a) == len(b) and a @ b >= 0.95 for b in x) - 1 for i, a in enumerate(x)}
+    assert {r.vec_id: r.n_links for r in got} == links

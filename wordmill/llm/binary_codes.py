@@ -4,7 +4,8 @@ A rotation of the principal axes is learned for which the signs of the rotated
 vectors, 64 bits, lose least and are balanced.  A code is cut into ``TABLES`` parts;
 two vectors are candidates if one part differs in at most one bit, and their codes
 in at most ``DISTANCE``.  Candidates are compared by the cosine of the original
-vectors.
+vectors.  Each length of vectors has a rotation of its own, and only vectors of one
+length are compared.
 """
 
 from __future__ import annotations
@@ -24,14 +25,16 @@ BITS = 64
 TABLES = 4
 #: At the threshold, codes differ in 6.4 bits on average; unrelated ones in 32.
 DISTANCE = 18
-#: Vectors that the rotation is learned from at most; a random choice by content.
+#: Vectors of each length that its rotation is learned from at most; a random choice by content.
 SAMPLE = 5000
 
 
 def learn_rotation(vectors: np.ndarray, rounds: int = 30) -> tuple[np.ndarray, np.ndarray]:
-    """The mean and the projection to ``BITS`` values whose signs are the code."""
+    """The centre and the projection to ``BITS`` values whose signs are the code."""
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     mean = units.mean(0)
+    if np.median(np.linalg.norm(units - mean, axis=1)) < 2 * np.sqrt(2 - 2 * THRESHOLD):
+        mean = 0 * mean  # seen from amid near copies, they would lie on all sides
     axes = np.linalg.svd(units - mean, full_matrices=False)[2].T
     rng, blocks = np.random.default_rng(3), []
     while sum(b.shape[1] for b in blocks) < BITS:  # short vectors get several rotations
@@ -44,17 +47,30 @@ def learn_rotation(vectors: np.ndarray, rounds: int = 30) -> tuple[np.ndarray, n
     return mean, np.concatenate(blocks, 1)[:, :BITS]
 
 
-def _encode(mean: np.ndarray, projection: np.ndarray):
+def _encode(rotations: dict[int, tuple[np.ndarray, np.ndarray]]):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            column = batch.column("vector")
-            vectors = np.asarray(column.flatten()).reshape(len(column), -1) if len(column) else np.zeros((0, len(mean)))
-            units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-            codes = np.packbits((units - mean) @ projection > 0, axis=1).view(np.int64).ravel()
-            yield pa.record_batch([*batch.columns, pa.array(codes)], [*batch.schema.names, "code"])
+            sizes = batch.column("size").to_numpy()
+            for size in np.unique(sizes):
+                own = batch.filter(pa.array(sizes == size))
+                mean, projection = rotations[int(size)]
+                vectors = np.asarray(own.column("vector").flatten()).reshape(-1, size)
+                units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+                codes = np.packbits((units - mean) @ projection > 0, axis=1).view(np.int64).ravel()
+                yield pa.record_batch([own.column("rep"), own.column("size"), pa.array(codes)], ["rep", "size", "code"])
     return encode
 
 
+def _sample(vectors: DataFrame) -> dict[int, np.ndarray]:
+    """At most ``SAMPLE`` of ``vectors (vector, size)`` of each length."""
+    sizes = F.broadcast(vectors.groupBy("size").agg(F.count("*").alias("of_size")))  # one row a length, as there are rotations
+    draw = F.pmod(F.xxhash64("vector"), F.lit(1 << 32)) / (1 << 32)
+    drawn = vectors.select("vector", "size", draw.alias("draw")).join(sizes, "size").where(F.col("draw") * F.col("of_size") < SAMPLE)
+    rows = drawn.orderBy("size", "draw", "vector").select("size", "vector").toArrow()
+    sizes = rows["size"].to_numpy()
+    return {int(k): np.array(rows["vector"].filter(pa.array(sizes == k)).to_pylist())[:SAMPLE] for k in np.unique(sizes)}
+
+
 def _part(code: str, table: int) -> Column:
     width = BITS // TABLES
     return F.shiftrightunsigned(code, table * width).bitwiseAND(F.lit((1 << width) - 1))
@@ -66,15 +82,16 @@ def _dot(a: str, b: str) -> Column:
 
 def similar_vectors(vectors: DataFrame) -> DataFrame:
     """``(a, b)``, a < b: pairs of ``vectors (rep, vector)`` with a cosine of at least ``THRESHOLD``."""
-    sample = vectors.orderBy(F.xxhash64("vector"), "rep").limit(SAMPLE).select("vector").toArrow()["vector"]
-    if not len(sample):
+    sized = vectors.select("rep", "vector", F.size("vector").alias("size"))
+    rotations = {size: learn_rotation(sample) for size, sample in _sample(sized).items()}
+    if not rotations:
         return vectors.select(F.col("rep").alias("a"), F.col("rep").alias("b"))
-    codes = store(vectors.mapInArrow(_encode(*learn_rotation(np.array(sample.to_pylist()))), "rep long, vector array<double>, code long").select("rep", "code"))
+    codes = store(sized.mapInArrow(_encode(rotations), "rep long, size int, code long"))
     parts = F.explode(F.array(*[F.struct(F.lit(t).alias("table"), _part("code", t).alias("part")) for t in range(TABLES)]))
-    index = codes.select("rep", "code", parts.alias("key")).select("rep", "code", "key.*")
+    index = codes.select("rep", "size", "code", parts.alias("key")).select("rep", "size", "code", "key.*")
     near = F.explode(F.concat(F.array("part"), F.transform(F.sequence(F.lit(0), F.lit(BITS // TABLES - 1)), lambda i: F.col("part").bitwiseXOR(F.element_at(F.lit([1 << k for k in range(BITS // TABLES)]).cast("array<bigint>"), i + 1)))))
-    probes = index.select(F.col("rep").alias("a"), F.col("code").alias("other"), "table", near.alias("part"))
-    found = index.withColumnRenamed("rep", "b").join(probes, ["table", "part"]).withColumn("apart", F.col("code").bitwiseXOR(F.col("other")))
+    probes = index.select(F.col("rep").alias("a"), "size", F.col("code").alias("other"), "table", near.alias("part"))
+    found = index.withColumnRenamed("rep", "b").join(probes, ["size", "table", "part"]).withColumn("apart", F.col("code").bitwiseXOR(F.col("other")))
     # A pair that meets in several tables counts in the first one.
     first = F.lit(TABLES)
     for t in reversed(range(TABLES)):
@@ -89,14 +106,13 @@ def near_duplicate_vectors(embeddings: DataFrame) -> DataFrame:
     """``(vec_id, n_links, component_id, kept)`` for ``embeddings (vec_id, embedding)``.
 
     Vectors that are null, empty, zero or hold null or non-finite numbers link with
-    nothing, and so do those of another dimension than most.  Equal vectors are
+    nothing.  Vectors of different lengths are never linked.  Equal vectors are
     compared once and counted each.  Rows without an id are left out; of rows that
     repeat an id each is returned.  Other columns are ignored.
     """
     rows = embeddings.where("vec_id IS NOT NULL").select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("vector"))
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("vector", lambda x: x != 0)
-    sizes = rows.where(finite).groupBy(F.size("vector").alias("d")).count().orderBy(F.desc("count"), "d").first()
-    valid = rows.where(finite & (F.size("vector") == (sizes.d if sizes else 0)))
+    valid = rows.where(finite)
     # The largest number becomes 1, so that squares stay finite.
     scaled = valid.withColumn("vector", F.transform("vector", lambda x: x / F.array_max(F.transform("vector", lambda y: F.abs(y)))))
     groups = store(scaled.groupBy("vector").agg(F.min("vec_id").alias("rep"), F.count("*").alias("copies")))
