@@ -194,10 +194,12 @@ def fit(labelled: DataFrame, sample: int = SAMPLE) -> Field:
 
     Rows without a language, an id or a letter teach nothing.
     """
-    turn = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    rows = labelled.where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull() & F.col("text").rlike(r"\p{L}")).select("doc_id", "lang")
-    chosen = F.broadcast(rows.withColumn("turn", turn).where(F.col("turn") <= sample).select("doc_id", "lang"))
-    texts = labelled.where(F.col("text").rlike(r"\p{L}")).select("doc_id", "text", "lang").join(chosen, ["doc_id", "lang"], "left_semi").orderBy("doc_id", "text").toArrow()
+    known = labelled.where("lang IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "text", "lang")
+    sizes = F.broadcast(known.groupBy("lang").agg(F.count("*").alias("size")))  # one row a language, as the field has columns
+    # Drawing twice as many as needed leaves little to rank, however common a language is.
+    drawn = known.withColumn("draw", F.pmod(F.xxhash64("doc_id"), F.lit(1 << 32)) / (1 << 32)).join(sizes, "lang").where((F.col("draw") * F.col("size") < 2 * sample) & F.col("text").rlike(r"\p{L}"))
+    turn = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "doc_id", "text"))
+    texts = drawn.withColumn("turn", turn).where(F.col("turn") <= sample).select("doc_id", "text", "lang").orderBy("doc_id", "text", "lang").toArrow()
     return train(texts["text"].to_pylist(), texts["lang"].to_pylist())
 
 
