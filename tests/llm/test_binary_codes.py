@@ -1,6 +1,6 @@
 import numpy as np
 
-from wordmill.llm.binary_codes import near_duplicate_embeddings, near_duplicate_vectors
+from wordmill.llm.binary_codes import near_duplicate_embeddings, near_duplicate_vectors, similar_vectors
 
 
 def test_recall_against_brute_force(spark, sf01):
@@ -32,3 +32,10 @@ def test_each_length_is_compared_within_itself(spark):
     x = [np.array(v) / np.linalg.norm(v) for _, v in rows]
     links = {i: sum(len(a) == len(b) and a @ b >= 0.95 for b in x) - 1 for i, a in enumerate(x)}
     assert {r.vec_id: r.n_links for r in got} == links
+
+
+def test_probes_are_not_sent_to_every_task(spark, capsys):
+    rows = [(i, [float(i % 7), 1.0, float(i % 5)]) for i in range(50)]
+    similar_vectors(spark.createDataFrame(rows, "rep long, vector array<double>")).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin [size" in plan and "BroadcastHashJoin [size" not in plan

@@ -91,7 +91,8 @@ def similar_vectors(vectors: DataFrame) -> DataFrame:
     index = codes.select("rep", "size", "code", parts.alias("key")).select("rep", "size", "code", "key.*")
     near = F.explode(F.concat(F.array("part"), F.transform(F.sequence(F.lit(0), F.lit(BITS // TABLES - 1)), lambda i: F.col("part").bitwiseXOR(F.element_at(F.lit([1 << k for k in range(BITS // TABLES)]).cast("array<bigint>"), i + 1)))))
     probes = index.select(F.col("rep").alias("a"), "size", F.col("code").alias("other"), "table", near.alias("part"))
-    found = index.withColumnRenamed("rep", "b").join(probes, ["size", "table", "part"]).withColumn("apart", F.col("code").bitwiseXOR(F.col("other")))
+    # Spark takes the probes for as small as the codes they are made of, of which each has 68: it must not send them to all tasks.
+    found = index.withColumnRenamed("rep", "b").join(probes.hint("merge"), ["size", "table", "part"]).withColumn("apart", F.col("code").bitwiseXOR(F.col("other")))
     # A pair that meets in several tables counts in the first one.
     first = F.lit(TABLES)
     for t in reversed(range(TABLES)):
