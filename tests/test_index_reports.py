@@ -1,5 +1,6 @@
 import pytest
 
+from wordmill.operators.index import bm25_top
 from wordmill.plans import index as Q
 from tests.oracle import assert_matches
 
@@ -23,3 +24,14 @@ def test_matches_expected_sql(spark, sf01, name, sql):
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_expected_sql_on_odd_rows(spark, odd, name, sql):
     assert_matches(getattr(Q, name)(spark, odd), odd, sql)
+
+
+def test_scores_are_added_up_where_the_documents_are(spark, capsys):
+    records = spark.createDataFrame([(f"d{i}", 1, f"d{i}", "apple " * i + "pear melon") for i in range(1, 9)], "shard string, line_no long, doc_id string, text string")
+    got = bm25_top(records, spark.createDataFrame([(1, "apple"), (2, "pear and apple")], "query_id long, text string"), k=3)
+    assert [(r.query_id, r.rank) for r in got.orderBy("query_id", "rank").collect()] == [(q, rank) for q in (1, 2) for rank in (1, 2, 3)]
+    capsys.readouterr()
+    got.explain()
+    plan = capsys.readouterr().out
+    assert "hashpartitioning(doc_id#" in plan and "hashpartitioning(query_id#" in plan
+    assert not [line for line in plan.splitlines() if "hashpartitioning(query_id#" in line and "doc_id#" in line.split("hashpartitioning")[1].split(")")[0]]
