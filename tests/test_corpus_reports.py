@@ -1,5 +1,6 @@
 import pytest
 
+from wordmill.operators import corpus as C
 from wordmill.plans import corpus as Q
 from tests.oracle import assert_matches
 
@@ -29,3 +30,13 @@ def test_matches_expected_sql(spark, sf01, name, sql):
 @pytest.mark.parametrize("name,sql", CASES[:6], ids=[c[0] for c in CASES[:6]])
 def test_matches_expected_sql_on_odd_rows(spark, odd, name, sql):
     assert_matches(getattr(Q, name)(spark, odd), odd, sql)
+
+
+@pytest.mark.parametrize("report", ["vocabulary_by_tier"])
+def test_a_line_is_not_read_again_for_each_of_its_terms(spark, capsys, report):
+    lines = spark.createDataFrame([("input/novels/a.txt", "one line of text")], "path string, value string")
+    listing = [spark.createDataFrame([("input/novels/a.txt",)], "object_key string")] if report == "collection_summary" else []
+    getattr(C, report)(lines, *listing).explain("formatted")
+    plan = capsys.readouterr().out
+    generated = [part for part in plan.split("\n\n") if ") Generate" in part and "posexplode" in part]
+    assert generated and not any("value#" in part.split("Arguments:")[1] for part in generated)
