@@ -32,7 +32,7 @@ def test_matches_expected_sql_on_odd_rows(spark, odd, name, sql):
     assert_matches(getattr(Q, name)(spark, odd), odd, sql)
 
 
-@pytest.mark.parametrize("report", ["vocabulary_by_tier"])
+@pytest.mark.parametrize("report", ["vocabulary_by_tier", "collection_summary"])
 def test_a_line_is_not_read_again_for_each_of_its_terms(spark, capsys, report):
     lines = spark.createDataFrame([("input/novels/a.txt", "one line of text")], "path string, value string")
     listing = [spark.createDataFrame([("input/novels/a.txt",)], "object_key string")] if report == "collection_summary" else []
