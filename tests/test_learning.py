@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wordmill.functions.terms import terms
 from wordmill.operators.corpus import visible_lines
+from wordmill.operators.learning import file_tfidf_vectors
 from wordmill.plans import learning as Q
 from wordmill.sources.tables import read_table
 
@@ -42,3 +43,14 @@ def test_kmeans_assigns_every_visible_file(spark, tables):
     assert clusters.select("path").distinct().count() == clusters.count()
     assert clusters.join(files, "path", "left_anti").count() == 0
     assert clusters.select("cluster").distinct().count() <= 4
+
+
+def test_file_vectors_never_pass_through_python(spark, capsys):
+    lines = [("input/novels/a.txt", "whale whale ship"), ("input/novels/b.txt", "ship garden"), ("input/corpus/c.txt", "garden rose rose")]
+    vectors = file_tfidf_vectors(spark.createDataFrame(lines, "path string, value string"), 1 << 10)
+    got = {r.path: r.features for r in vectors.collect()}
+    assert {path: len(v.indices) for path, v in got.items()} == {path: 2 for path, _ in lines}
+    assert all(abs(v.norm(2) - 1) < 1e-9 and list(v.indices) == sorted(v.indices) for v in got.values())
+    capsys.readouterr()
+    file_tfidf_vectors(spark.createDataFrame(lines, "path string, value string").where("true")).select("path", "features").explain()
+    assert "EvalPython" not in capsys.readouterr().out.replace("normalize", "")

@@ -11,16 +11,17 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF, IndexToString, Normalizer, OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.linalg import SparseVector, VectorUDT
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from wordmill.functions import terms as T
 from wordmill.functions.paths import collection_of
 from wordmill.operators.corpus import visible_lines
 from wordmill.operators.textmining import file_term_counts
-from wordmill.session import materialize
+from wordmill.session import materialize, scratch_path
 
 HASH_FEATURES = 1 << 18
 
@@ -53,19 +54,12 @@ def collection_classifier(lines: DataFrame, min_terms: int = 5, features: int =
     return model.transform(test).select("path", "line_no", "label", "predicted")
 
 
-def _sparse(dim: int):
-    def build(idx, vals):
-        pairs = sorted(zip(idx, vals))
-        return SparseVector(dim, [p[0] for p in pairs], [p[1] for p in pairs])
-    return F.udf(build, VectorUDT(), useArrow=True)
-
-
 def file_tfidf_vectors(lines: DataFrame, features: int = HASH_FEATURES) -> DataFrame:
     """``(path, features)``: L2-normalised TF-IDF vector of each visible file's terms.
 
-    Weights are computed with DataFrame aggregations per (file, term); only the
-    final per-file (index, weight) lists pass through a small Arrow-batched
-    Python helper that wraps them in a sparse vector.
+    Weights are computed with DataFrame aggregations per (file, term).  The
+    vectors are stored as the columns that Spark ML keeps a sparse vector in and
+    read back as vectors, so they never pass through Python.
     """
     tf = file_term_counts(lines)
     n_files = tf.select(F.count_distinct("path")).scalar()
@@ -74,8 +68,11 @@ def file_tfidf_vectors(lines: DataFrame, features: int = HASH_FEATURES) -> DataF
                 .select("path", F.pmod(F.xxhash64("word"), F.lit(features)).cast("int").alias("idx"),
                         (F.col("tf") * F.log((n_files + 1) / (F.col("df") + 1))).alias("w"))
                 .groupBy("path", "idx").agg(F.sum("w").alias("w")))
-    per_file = weighted.groupBy("path").agg(F.collect_list("idx").alias("i"), F.collect_list("w").alias("v"))
-    raw = per_file.select("path", _sparse(features)("i", "v").alias("raw"))
+    entries = weighted.groupBy("path").agg(F.array_sort(F.collect_list(F.struct("idx", "w"))).alias("e"))
+    parts = F.struct(F.lit(0).cast("tinyint").alias("type"), F.lit(features).alias("size"), F.col("e.idx").alias("indices"), F.col("e.w").alias("values"))
+    spark, path = lines.sparkSession, scratch_path(lines.sparkSession, "file-vectors")
+    entries.select("path", parts.alias("raw")).write.parquet(path)
+    raw = spark.read.schema(StructType([StructField("path", StringType()), StructField("raw", VectorUDT())])).parquet(path)
     return Normalizer(inputCol="raw", outputCol="features", p=2.0).transform(raw).select("path", "features")
 
 
