@@ -1,9 +1,11 @@
+import re
 import os
 import random
 from collections import defaultdict
 
 import pytest
 
+from wordmill.operators import related
 from wordmill.operators.related import related_documents, spelling_suggestions
 from wordmill.plans.corpus import SPELLING_SUGGESTIONS_SQL, spelling_suggestions as suggestions_report
 from wordmill.plans.index import DOCUMENT_SCORES_SQL, csv_records, related_documents as related_report
@@ -58,3 +60,13 @@ def test_single_edits_only(spark):
             expected[word] = (n, min(near)[1], -min(near)[0])
     got = spelling_suggestions(spark.createDataFrame(list(words.items()), "word STRING, n BIGINT")).collect()
     assert {r.word: tuple(r)[1:] for r in got} == expected and len(got) == len(expected)
+
+
+def test_meetings_of_documents_are_never_shuffled(spark, monkeypatch):
+    plans, keep = [], related.store
+    monkeypatch.setattr(related, "store", lambda df: plans.append(df) or keep(df))
+    records = spark.createDataFrame([(f"d{i}", 1, f"d{i}", f"whale ship{i % 3} rope{i % 2}") for i in range(12)], "shard string, line_no long, doc_id string, text string")
+    got = related.related_documents(records, k=2)
+    assert {r["count"] for r in got.groupBy("doc_id").count().collect()} == {2}
+    text = "".join(df._jdf.queryExecution().toString() for df in [*plans, got])
+    assert not re.findall(r"hashpartitioning\(doc\w*#\w+, related", text)
