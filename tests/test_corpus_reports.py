@@ -40,3 +40,11 @@ def test_a_line_is_not_read_again_for_each_of_its_terms(spark, capsys, report):
     plan = capsys.readouterr().out
     generated = [part for part in plan.split("\n\n") if ") Generate" in part and "posexplode" in part]
     assert generated and not any("value#" in part.split("Arguments:")[1] for part in generated)
+
+
+@pytest.mark.parametrize("report", ["vocabulary_by_tier", "collection_summary"])
+def test_a_line_is_taken_apart_once(spark, capsys, report):
+    lines = spark.createDataFrame([("input/novels/a.txt", "one line of text")], "path string, value string")
+    listing = [spark.createDataFrame([("input/novels/a.txt",)], "object_key string")] if report == "collection_summary" else []
+    getattr(C, report)(lines, *listing).explain("formatted")
+    assert capsys.readouterr().out.count("regexp_extract_all(") == 1

@@ -76,14 +76,14 @@ def _line_rows(lines: DataFrame, *extra) -> DataFrame:
     """Visible lines exploded to their distinct terms, one row kept for lines without any.
 
     ``pos`` is NULL or 0 on exactly one row per line, so line-level figures are
-    counted once while term-level figures use every row.  What is computed from
-    the line stands in a select before the explode: next to it, Spark would
-    compute it again for each of the line's terms.
+    counted once while term-level figures use every row.  Each step is a select
+    of its own: Spark would otherwise take a line apart again for each figure
+    made from its terms and, next to the explode, for each of the terms.
     """
-    terms = T.terms("value")
-    per_line = with_collection(visible_lines(lines)).select(
-        "collection", "path", *extra, T.length(terms).alias("occ"), F.array_distinct(terms).alias("ts"))
-    return per_line.select(*[c for c in per_line.columns if c != "ts"], F.posexplode_outer("ts").alias("pos", "word"))
+    per_line = with_collection(visible_lines(lines)).select("collection", "path", *extra, T.terms("value").alias("terms"))
+    others = [c for c in per_line.columns if c != "terms"]
+    counted = per_line.select(*others, T.length(F.col("terms")).alias("occ"), F.array_distinct("terms").alias("ts"))
+    return counted.select(*others, "occ", F.posexplode_outer("ts").alias("pos", "word"))
 
 
 def _once_per_line():
