@@ -1,3 +1,4 @@
+import glob
 import os
 
 import pytest
@@ -32,3 +33,9 @@ def test_runs_without_output_are_reported(spark, tmp_path):
     for name, (schema, values) in rows.items():
         spark.createDataFrame(values, schema).write.parquet(f"{tmp_path}/{name}.parquet")
     assert {(r.job, r.tier, r.output_lines, r.total) for r in Q.tier_experiment(spark, str(tmp_path)).collect()} == {(j, t, 0, 0) for j in ("word_count", "inverted_index") for t in (25, 75, 100)}
+
+
+def test_a_tier_is_read_by_folder_not_by_file(spark, data_root, monkeypatch):
+    read, job = [], Q.jobs.word_count
+    monkeypatch.setattr(Q.jobs, "word_count", lambda spark, folder, out: read.append(folder) or job(spark, folder, out))
+    assert Q.word_count(spark, os.path.join(data_root, "sf0.001")).count() and all(map(os.path.isdir, glob.glob(read[0])))

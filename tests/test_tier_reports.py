@@ -5,6 +5,7 @@ import tempfile
 import pytest
 
 from wordmill.plans import tiers as Q
+from wordmill.sources import files
 from wordmill.sources.files import write_files
 from tests.oracle import assert_matches
 
@@ -56,3 +57,22 @@ def test_a_large_file_is_written_in_parts(spark):
     assert sorted(os.listdir(out)) == ["a", "b"] and spark.read.text(f"{out}/*/*").count() == 750
     with pytest.raises(FileExistsError):
         write_files(lines, out, "key", "line_no", "value")
+
+
+def test_storage_is_looked_up_as_often_for_many_files_as_for_few(spark, monkeypatch):
+    calls, look_up = [], files._path
+    monkeypatch.setattr(files, "_path", lambda *args: calls.append(args) or look_up(*args))
+    out, counts = tempfile.mkdtemp(), []
+    for n in (2, 40):
+        calls.clear()
+        write_files(spark.range(n).selectExpr(f"concat('{n}/', id) AS key", "id AS line_no", "'x' AS value"), out, "key", "line_no", "value")
+        counts.append(len(calls))
+    assert counts[0] == counts[1] and len(os.listdir(f"{out}/40")) == 80  # with a checksum for each file
+
+
+def test_files_that_would_get_the_same_name_stay_where_they_are(spark, tmp_path):
+    for name in "ab":
+        (tmp_path / name).write_text(name)
+    with pytest.raises(FileExistsError):
+        files.move_all(spark, [(f"{tmp_path}/a", f"{tmp_path}/c"), (f"{tmp_path}/b", f"{tmp_path}/c")])
+    assert sorted(os.listdir(tmp_path)) == ["a", "b"]

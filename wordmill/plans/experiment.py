@@ -43,7 +43,7 @@ def lay_out_csv_tiers(spark: SparkSession, tables_dir: str, *tiers: int) -> str:
 def word_count(spark: SparkSession, tables_dir: str, tier: int = 25) -> DataFrame:
     """The word count's output lines for one raw tier."""
     out = scratch_path(spark, f"word-count-{tier}")
-    jobs.word_count(spark, f"{lay_out_raw_tiers(spark, tables_dir, tier)}/raw_{tier}/*/*", out)
+    jobs.word_count(spark, f"{lay_out_raw_tiers(spark, tables_dir, tier)}/raw_{tier}/*", out)
     return spark.read.text(out)
 
 
@@ -61,7 +61,7 @@ def tier_experiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     document) are counted by the run itself while it writes.
     """
     raw, shards = lay_out_raw_tiers(spark, tables_dir, *TIER_PERCENTS), lay_out_csv_tiers(spark, tables_dir, *TIER_PERCENTS)
-    runs = [(jobs.word_count, tier, f"{raw}/raw_{tier}/*/*") for tier in TIER_PERCENTS]
+    runs = [(jobs.word_count, tier, f"{raw}/raw_{tier}/*") for tier in TIER_PERCENTS]
     runs += [(jobs.inverted_index, tier, f"{shards}/csv_{tier}") for tier in TIER_PERCENTS]
     results = []
     for job, tier, folder in runs:
@@ -74,7 +74,7 @@ def tier_experiment(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def scan_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every line that the text reader finds in the largest raw tier; it skips hidden files."""
-    return text.scan_text(spark, f"{lay_out_raw_tiers(spark, tables_dir, 100)}/raw_100/*/*")
+    return text.scan_text(spark, f"{lay_out_raw_tiers(spark, tables_dir, 100)}/raw_100/*")
 
 
 def scan_text_glob(spark: SparkSession, tables_dir: str) -> DataFrame:
