@@ -9,7 +9,8 @@ import numpy as np
 import pytest
 
 from wordmill.llm import attention_scores
-from wordmill.llm.attention_scores import STRIDE, by_token, copied_shares, document_scores, mixed, score_texts, train
+from wordmill.llm.attention_scores import STRIDE, by_token, copied_shares, document_scores, load_subwords, mixed, score_texts, train
+from wordmill.llm.textarrays import word_bounds
 
 
 def split(text):
@@ -89,6 +90,20 @@ def test_repeated_and_null_ids_are_scored_alike(spark, monkeypatch):
     assert {r[1:] for r in found[0] if r[0] == 0} == {r[1:] for r in found[0] if r[0] == 2}
 
 
+def test_words_are_cut_together_as_each_by_itself(monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"), "rb") as file:
+        subwords = load_subwords(file.read())
+    calls, encode = [], subwords.encoding.encode_ordinary
+    monkeypatch.setattr(subwords.encoding, "encode_ordinary", lambda text: calls.append(text) or encode(text))
+    plain = ["it's", "'s", "12ab", "naïve", "x\u3000y", "\u0301e", "one\u00a0", "..."]
+    for words, n_calls in ((plain, 1), ([*plain, "\u00a0two"], 1), (["one\u00a0", "\u00a0two", "three"], 3)):
+        data = np.frombuffer(" ".join(words).encode(), np.uint8)
+        calls.clear()
+        ids, sizes = subwords.cut(data, *word_bounds(data, np.array([0, len(data)])))
+        assert len(calls) == n_calls
+        assert [part.tolist() for part in np.split(ids, np.cumsum(sizes)[:-1])] == [encode(" " + w) for w in words]
+
+
 def test_copied_words_count_only_what_came_before():
     texts = [[5, 7, 5, 5, 0], [7, 0], [0]]
     share, opening = copied_shares(np.array(sum(texts, []), np.uint64), np.array([0, 5, 7, 8]))
